@@ -74,9 +74,13 @@ def indexer(cols: Sequence[str], invalid: str = "keep", suffix: str = "_index")
 
 
 def one_hot(cols: Sequence[str], in_suffix: str = "_index", out_suffix: str = "_vec") -> OneHotEncoder:
-    """Index to indicator vector; the dropped last slot is the unseen one."""
+    """Index to indicator vector of width k; unseen or null values give all zeros.
+
+    The indexer (with 'keep') already maps unseen values to the extra index k,
+    so that index is the encoder's last category and ``dropLast`` removes it.
+    """
     return OneHotEncoder(inputCols=[c + in_suffix for c in cols], outputCols=[c + out_suffix for c in cols],
-                         dropLast=True, handleInvalid="keep")
+                         dropLast=True)
 
 
 def assembler(cols: Sequence[str], output: str = "features") -> VectorAssembler:

@@ -30,8 +30,8 @@ def _value(df: DataFrame, name: str) -> Column:
 def _guarded_r(sxy: Column, sxx: Column, syy: Column) -> Column:
     """sxy / sqrt(sxx * syy), null for a constant side, clamped to [-1, 1]."""
     r = F.try_divide(sxy, F.sqrt(sxx * syy))
-    r = F.when((sxx > 0) & (syy > 0), r)
-    return F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))
+    # least and greatest skip nulls, so clamp only where r exists.
+    return F.when((sxx > 0) & (syy > 0) & r.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
 
 
 def pair_list(cols: Sequence[str]) -> list[tuple[str, str]]:
