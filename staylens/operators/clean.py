@@ -1,12 +1,11 @@
 """Cleaning operators: projections, null and value filters, rare-value
 filtering, deduplication and unions.
 
-The rare-value filter is the one join-heavy step.  Counting every key's values
-is one aggregation over grouping sets (a single scan, partially aggregated on
-the map side, so a hot value such as one country holding a third of the rows
-never reaches a single task).  The surviving values are a small aggregated
-table; each key then filters the rows with a left-semi join against it, which
-adaptive execution turns into a broadcast once it has measured that table.
+The rare-value filter counts every key's values in one aggregation over
+grouping sets (a single scan, partially aggregated on the map side, so a hot
+value such as one country holding a third of the rows never reaches a single
+task).  The frequent values form a small table whose size is checked before
+it is shipped to the tasks as a filter.
 """
 
 from __future__ import annotations
@@ -109,20 +108,41 @@ def join_counts(df: DataFrame, counts: DataFrame, key: str) -> DataFrame:
     return df.join(counts, on=key, how="inner")
 
 
+# Largest number of frequent values (over all keys) kept as literal sets in
+# the filter; beyond it the filter is a semi-join against the value table.
+MAX_LITERAL_VALUES = 100_000
+
+
 def drop_rare(df: DataFrame, keys: Sequence[str], value: str | None = None,
-              min_count: int = 30) -> DataFrame:
+              min_count: int = 30, max_literal_values: int = MAX_LITERAL_VALUES) -> DataFrame:
     """Keep a row only if its value in each key has at least ``min_count`` rows.
 
     All counts come from ``df`` once, before any row is dropped, so a kept value
     can end up with fewer than ``min_count`` surviving rows.  Text compares
-    exactly.  Each key is a left-semi join against that key's frequent values.
+    exactly.
+
+    The frequent values are computed once, by one grouping-sets aggregation.
+    When there are at most ``max_literal_values`` of them (checked by fetching
+    at most one more than that), they become literal sets in a plain filter,
+    which runs inside the scan stage with no join.  Otherwise the table is
+    checkpointed and each key is a left-semi join against it; adaptive
+    execution still broadcasts it when its measured size allows.
     """
     frequent = frequent_values(df, keys, value, min_count)
+    rows = frequent.limit(max_literal_values + 1).collect()
+    if len(rows) <= max_literal_values:
+        allowed: dict[str, list[str]] = {k: [] for k in keys}
+        for r in rows:
+            allowed[r["key_column"]].append(r["key_value"])
+        cond = F.lit(True)
+        for k in keys:
+            cond = cond & col(k).cast("string").isin(allowed[k])
+        return df.filter(cond)
+    table = frequent.checkpoint(eager=True)
     out = df
     for k in keys:
-        allowed = (frequent.filter(F.col("key_column") == k)
-                   .select(F.col("key_value").alias("__allowed")))
-        out = out.join(allowed, col(k).cast("string") == F.col("__allowed"), "left_semi")
+        part = table.filter(F.col("key_column") == k).select(F.col("key_value").alias("__allowed"))
+        out = out.join(part, col(k).cast("string") == F.col("__allowed"), "left_semi")
     return out
 
 

@@ -182,3 +182,11 @@ def test_spec_rejects_label_as_feature():
         fx.ModelSpec("price", ("price",), ())
     with pytest.raises(ValueError):
         fx.ModelSpec("price", ("weights",), (), weight="weights")
+
+
+def test_rare_values_join_path_matches_literal_path(spark):
+    rows = [("a", 1.0, 10)] * 29 + [("b", 1.0, 10)] * 29 + [("b", 9.5, 10)] + [("c", 1.0, 10)] * 30
+    df = spark.createDataFrame(rows, "a string, b double, price int")
+    literal = clean.drop_rare(df, ["a", "b"], min_count=30)
+    joined = clean.drop_rare(df, ["a", "b"], min_count=30, max_literal_values=1)
+    assert sorted(literal.collect()) == sorted(joined.collect())
