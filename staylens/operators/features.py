@@ -153,10 +153,10 @@ def exact_split(df: DataFrame, key: str, tiebreak: Sequence[str], seed: int = 10
     """Exactly ceil(test_share * n) 'test' rows, chosen by a seeded shuffle.
 
     Rows are ordered by the seeded MD5 prefix of the key, then ``tiebreak``,
-    and the first ceil(test_share * n) are test rows.  Positions come from a
+    nulls last, and the first ceil(test_share * n) are test rows.  Positions come from a
     distributed sort (``global_rank``), never from a single-task window.
     """
-    order = [hash_prefix(key, seed).asc()] + [col(c).asc_nulls_first() for c in tiebreak]
+    order = [hash_prefix(key, seed).asc_nulls_last()] + [col(c).asc_nulls_last() for c in tiebreak]
     ranked = global_rank(df, order, name="__pos")
     total = ranked.agg(F.count(F.lit(1)).alias("__n"))
     cut = F.ceil(F.col("__n") * F.lit(test_share) - F.lit(1e-9))

@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from staylens.functions.expressions import col
 from staylens.operators.ranking import average_rank
+from staylens.session import checkpoint_root
 
 
 def _value(df: DataFrame, name: str) -> Column:
@@ -99,12 +100,17 @@ def spearman_matrix(df: DataFrame, cols: Sequence[str], ranges: int = 64) -> Dat
 
     Rows become (pair, x, y) counts: a pair's identical value pairs collapse
     into one row, so the work follows the distinct value pairs, not the rows.
+    The counts are computed once and checkpointed.
     Each side's average rank comes from ``average_rank`` over that pair's
     value counts; r is the weighted Pearson correlation of the two ranks.
     """
     pairs = pair_list(cols)
     long = _pair_entries(df, cols, pairs)
-    joint = long.groupBy("pair", "x", "y").agg(F.count(F.lit(1)).alias("c"))
+    # The value-pair counts feed both rank tables and the final join, through
+    # branches Spark cannot share; writing them once to the checkpoint folder
+    # saves rescanning and re-expanding the input for each branch.
+    checkpoint_root(df.sparkSession)
+    joint = long.groupBy("pair", "x", "y").agg(F.count(F.lit(1)).alias("c")).checkpoint(eager=True)
     x_counts = joint.groupBy("pair", "x").agg(F.sum("c").alias("cx"))
     y_counts = joint.groupBy("pair", "y").agg(F.sum("c").alias("cy"))
     x_rank = average_rank(x_counts, ["pair"], "x", "cx", ranges=ranges).select(

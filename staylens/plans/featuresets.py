@@ -94,7 +94,8 @@ def standardized_features(spark: SparkSession, folder: str) -> DataFrame:
 
 STANDARDIZED_FEATURES_SQL = f"""
 WITH {POPULATIONS_SQL}, split AS (
-  SELECT *, (('0x' || substr(md5('42:' || listing_id::VARCHAR), 1, 8))::BIGINT % 100) < 80 AS is_train FROM clean
+  SELECT *, coalesce((('0x' || substr(md5('42:' || listing_id::VARCHAR), 1, 8))::BIGINT % 100) < 80, false) AS is_train
+  FROM clean
 ), st AS (
   SELECT avg(accommodates) AS ma, stddev_pop(accommodates) AS sa, avg(bathrooms) AS mb, stddev_pop(bathrooms) AS sb,
          avg(bedrooms) AS md, stddev_pop(bedrooms) AS sd FROM split WHERE is_train
@@ -131,8 +132,8 @@ def exact_size_split(spark: SparkSession, folder: str) -> DataFrame:
 EXACT_SIZE_SPLIT_SQL = f"""
 WITH {POPULATIONS_SQL}, ordered AS (
   SELECT listing_id, {', '.join(MODEL_COLUMNS)},
-         row_number() OVER (ORDER BY ('0x' || substr(md5('100:' || listing_id::VARCHAR), 1, 8))::BIGINT,
-                            {', '.join(MODEL_COLUMNS)}) AS pos,
+         row_number() OVER (ORDER BY ('0x' || substr(md5('100:' || listing_id::VARCHAR), 1, 8))::BIGINT NULLS LAST,
+                            {', '.join(c + ' NULLS LAST' for c in MODEL_COLUMNS)}) AS pos,
          count(*) OVER () AS n
   FROM clean
 )

@@ -164,7 +164,8 @@ def group_mean_baseline_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 GROUP_MEAN_BASELINE_METRICS_SQL = f"""
 WITH {POPULATIONS_SQL}, split AS (
-  SELECT *, (('0x' || substr(md5('42:' || listing_id::VARCHAR), 1, 8))::BIGINT % 100) < 80 AS is_train FROM clean
+  SELECT *, coalesce((('0x' || substr(md5('42:' || listing_id::VARCHAR), 1, 8))::BIGINT % 100) < 80, false) AS is_train
+  FROM clean
 ), means AS (SELECT room_type, avg(price) AS gm FROM split WHERE is_train GROUP BY 1),
 overall AS (SELECT avg(price) AS am, count(*) AS n_train FROM split WHERE is_train),
 scored AS (
