@@ -88,15 +88,25 @@ def assembler(cols: Sequence[str], output: str = "features") -> VectorAssembler:
     return VectorAssembler(inputCols=list(cols), outputCol=output, handleInvalid="keep")
 
 
-def dummy_levels(df: DataFrame, cols: Sequence[str]) -> dict[str, list[str]]:
-    """Each column's distinct values in ascending code-point order.
+# Most category levels (over all columns) a model may turn into indicator
+# features; each level becomes a literal in the plan.
+MAX_LEVELS = 100_000
 
-    One aggregation collects the sorted distinct values of every column; the
-    result size is the columns' total number of distinct values.
+
+def dummy_levels(df: DataFrame, cols: Sequence[str], max_levels: int = MAX_LEVELS) -> dict[str, list[str]]:
+    """Each column's distinct non-null values in ascending code-point order.
+
+    The values come from one grouping-sets count; at most ``max_levels + 1``
+    rows are fetched, and more levels than ``max_levels`` is an error rather
+    than an unbounded transfer to the driver.
     """
-    aggs = [F.array_sort(F.collect_set(col(c).cast("string"))).alias(f"c{i}") for i, c in enumerate(cols)]
-    row = df.agg(*aggs).first()
-    return {c: list(row[f"c{i}"] or []) for i, c in enumerate(cols)}
+    rows = value_counts_long(df, cols).select("key_column", "key_value").limit(max_levels + 1).collect()
+    if len(rows) > max_levels:
+        raise ValueError(f"more than {max_levels} category levels in {list(cols)}")
+    levels: dict[str, list[str]] = {c: [] for c in cols}
+    for r in rows:
+        levels[r["key_column"]].append(r["key_value"])
+    return {c: sorted(v) for c, v in levels.items()}
 
 
 def dummy_column(name: str, level: str) -> Column:

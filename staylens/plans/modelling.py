@@ -2,8 +2,9 @@
 reports and coefficients, and the baseline they must beat.
 
 Training and test rows come from a seeded MD5 bucket of the listing number,
-so every engine and every run picks the same rows.  Training rows are cached
-while a model iterates over them and released afterwards.
+so every engine and every run picks the same rows.  The estimators persist
+their own prepared input while they iterate and release it afterwards, so
+the jobs cache nothing themselves.
 """
 
 from __future__ import annotations
@@ -38,7 +39,6 @@ def _split(df: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def _elastic_net_report(rows: DataFrame, spec: fx.ModelSpec) -> DataFrame:
     train, test = _split(rows)
-    train = train.cache()
     model = models.elastic_net(train, spec)
     report = evaluate.split_report(train, model.transform(test), spec.label)
     return report
@@ -57,7 +57,7 @@ def location_price_model(spark: SparkSession, folder: str) -> DataFrame:
 def room_model_and_split(spark: SparkSession, folder: str) -> tuple[PipelineModel, DataFrame]:
     """The main model fitted on its training rows, and its test rows."""
     train, test = _split(complete_listing_rows(raw_listings(spark, folder)))
-    model = models.elastic_net(train.cache(), ROOM_SPEC)
+    model = models.elastic_net(train, ROOM_SPEC)
     return model, test
 
 
@@ -114,7 +114,6 @@ def train_log_price_model(spark: SparkSession, folder: str) -> tuple[str, DataFr
     rows = modelling_rows(raw_listings(spark, folder), extra=["listing_id"])
     rows = rows.filter(F.col(LABEL) > 0).withColumn("log_price", log_value(LABEL))
     train, test = _split(rows)
-    train = train.cache()
     model = models.log_target_fit(train, LOG_SPEC, "log_price", kind="log")
     path = models.save_model(model, job_folder(spark, "log_price_model") + "/model")
     report = evaluate.split_report(train, model.transform(test), "log_price")
@@ -139,7 +138,6 @@ def weighted_price_model(spark: SparkSession, folder: str) -> DataFrame:
                                      extra=["listing_id"])
     clean = read_clean_export(spark, export_path, extra=["listing_id"])
     train, test = _split(clean.withColumn("weights", band_weight(LABEL)))
-    train = train.cache()
     model = models.weighted_fit(train, WEIGHTED_SPEC)
     return evaluate.split_report(train, model.transform(test), LABEL)
 
