@@ -44,6 +44,11 @@ def project(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df.select(*[col(c) for c in cols])
 
 
+def drop_label(df: DataFrame, label: str, derived: Sequence[str] = ()) -> DataFrame:
+    """Every column except the target and columns computed from it, as features."""
+    return df.drop(label, *derived)
+
+
 def complete_rows(df: DataFrame) -> DataFrame:
     """Drop rows with a null, or a NaN in a floating column, anywhere."""
     return df.filter(all_present(df.schema, df.columns))

@@ -158,6 +158,26 @@ def hash_split(df: DataFrame, key: str = "listing_id", seed: int = 42, train_sha
     return df.withColumn(name, F.when(bucket < train_share, F.lit("train")).otherwise(F.lit("test")))
 
 
+def random_split(df: DataFrame, weights: Sequence[float] = (0.8, 0.2), seed: int = 42,
+                 key: str | None = None) -> list[DataFrame]:
+    """Seeded split with about the given shares.
+
+    With ``key``, rows go by a seeded MD5 bucket of the key, so the same rows
+    are chosen on any partitioning and in any engine; without it, Spark's
+    per-partition sampler is used, whose choice depends on the partitioning.
+    """
+    if key is None:
+        return df.randomSplit(list(weights), seed)
+    total = float(sum(weights))
+    bucket = hash_prefix(key, seed) % 10000
+    parts, low = [], 0.0
+    for i, w in enumerate(weights):
+        high = 10000.0 if i == len(weights) - 1 else low + 10000.0 * w / total
+        parts.append(df.filter((bucket >= F.lit(low)) & (bucket < F.lit(high))))
+        low = high
+    return parts
+
+
 def exact_split(df: DataFrame, key: str, tiebreak: Sequence[str], seed: int = 100,
                 test_share: float = 0.2, name: str = "split") -> DataFrame:
     """Exactly ceil(test_share * n) 'test' rows, chosen by a seeded shuffle.

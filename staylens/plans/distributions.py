@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from staylens.functions.expressions import log1p_value
 from staylens.operators import stats
+from staylens.operators.clean import filter_below
 from staylens.sources.tables import raw_listings
 
 # Identifiers are numeric but carry no quantity, so the heatmaps leave them out.
@@ -40,8 +41,7 @@ def price_histogram(spark: SparkSession, folder: str, bins: int = 36) -> DataFra
 def capped_price_histogram(spark: SparkSession, folder: str, limit: int = DEFAULT_PRICE_CAP,
                            bins: int = 36) -> DataFrame:
     """Histogram of prices strictly below ``limit``."""
-    raw = raw_listings(spark, folder)
-    return stats.histogram(raw.filter(F.col("price") < limit), "price", bins)
+    return stats.histogram(filter_below(raw_listings(spark, folder), "price", limit), "price", bins)
 
 
 def log_price_histogram(spark: SparkSession, folder: str, bins: int = 36) -> DataFrame:

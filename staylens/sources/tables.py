@@ -97,3 +97,14 @@ def city_exports(spark: SparkSession, folder: str) -> DataFrame:
 def score_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Raw pricing requests."""
     return read_table(spark, folder, "score_requests")
+
+
+def inline_rows(spark: SparkSession, rows: list, schema: T.StructType | str) -> DataFrame:
+    """A small table from literal rows, such as a hand-typed pricing request."""
+    return spark.createDataFrame(rows, schema)
+
+
+def sql_view(df: DataFrame, name: str, sql: str) -> DataFrame:
+    """Register ``df`` as the temporary view ``name`` and run ``sql`` over it."""
+    df.createOrReplaceTempView(name)
+    return df.sparkSession.sql(sql)

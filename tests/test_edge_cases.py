@@ -190,3 +190,29 @@ def test_rare_values_join_path_matches_literal_path(spark):
     literal = clean.drop_rare(df, ["a", "b"], min_count=30)
     joined = clean.drop_rare(df, ["a", "b"], min_count=30, max_literal_values=1)
     assert sorted(literal.collect()) == sorted(joined.collect())
+
+
+def test_keyed_random_split_is_stable(spark):
+    df = spark.createDataFrame([(i % 50, i) for i in range(1000)], "listing_id long, v int")
+    a, b = fx.random_split(df, (0.8, 0.2), seed=42, key="listing_id")
+    assert a.count() + b.count() == 1000
+    again, _ = fx.random_split(df.repartition(7), (0.8, 0.2), seed=42, key="listing_id")
+    assert sorted(a.collect()) == sorted(again.collect())
+    keys_a = {r[0] for r in a.select("listing_id").distinct().collect()}
+    keys_b = {r[0] for r in b.select("listing_id").distinct().collect()}
+    assert not keys_a & keys_b
+
+
+def test_sql_view_and_inline_rows(spark):
+    from staylens.sources.tables import inline_rows, sql_view
+    # A made-up request row typed by hand.
+    df = inline_rows(spark, [(4, 1.0, 2, "Apartment", "Italy", "Private room")],
+                     "accommodates int, bathrooms double, bedrooms int, property_type string, country string, "
+                     "room_type string")
+    out = sql_view(df, "one_request", "SELECT country, accommodates * 2 AS guests FROM one_request")
+    assert out.collect() == [("Italy", 8)]
+
+
+def test_drop_label(spark):
+    df = spark.createDataFrame([(1, 2, 3)], "price int, weights int, beds int")
+    assert clean.drop_label(df, "price", ["weights"]).columns == ["beds"]
