@@ -1,7 +1,7 @@
 """Correlations and distributions.
 
-Pearson correlations of all column pairs come from one aggregation with
-pairwise-complete moments.  Spearman correlations rank value counts rather
+Pearson correlations of all column pairs come from pairwise-complete moment
+matrices summed over the tasks.  Spearman correlations rank value counts rather
 than rows (see ``ranking``).  Histograms and the kernel density estimate are
 aggregations over value counts joined to a small grid whose size is a
 parameter.
@@ -11,6 +11,9 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+
+import numpy as np
+import pandas as pd
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -44,32 +47,91 @@ def pearson_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Pearson r for every column pair over that pair's complete rows.
 
     Returns ``x_column``, ``y_column``, ``pairs`` (rows where both are present)
-    and ``r`` (null with fewer than two rows or a constant side).  Each row is
-    turned into one (pair, x, y) entry per pair and aggregated by pair; the
-    partial aggregation right after the generator keeps one small buffer per
-    pair and task, so the shuffle carries only those buffers.
+    and ``r`` (null with fewer than two rows or a constant side).
+
+    Pairwise-complete sums are matrix products: with M the 0/1 presence
+    matrix and A the values (0 where missing), the pair counts are M'M, the
+    sums of x over rows where y is present are A'M, the sums of squares
+    (A*A)'M and the cross sums A'A.  Each task computes them for its Arrow
+    batches with NumPy, a shuffle adds the tasks' 4 p^2 numbers, and r follows
+    on the driver from those few numbers.  Values are shifted by the column
+    means (a first, one-row aggregation) to keep the sums well conditioned.
     """
-    pairs = pair_list(cols)
-    long = _pair_entries(df, cols, pairs)
-    x, y = F.col("x"), F.col("y")
-    moments = long.groupBy("pair").agg(
-        F.regr_count(y, x).alias("pairs"), F.regr_sxy(y, x).alias("sxy"),
-        F.regr_sxx(y, x).alias("sxx"), F.regr_syy(y, x).alias("syy"))
-    result = moments.select("pair", F.col("pairs").cast("long"),
-                            F.when(F.col("pairs") >= 2, _guarded_r(F.col("sxy"), F.col("sxx"), F.col("syy")))
-                            .alias("r"))
-    return _name_pairs(df, pairs, result)
+    spark = df.sparkSession
+    p = len(cols)
+    vals = df.select(*[_value(df, c).alias(f"v{i}") for i, c in enumerate(cols)])
+    means = vals.agg(*[F.avg(f"v{i}").alias(f"m{i}") for i in range(p)]).first()
+    shift = np.array([means[f"m{i}"] if means[f"m{i}"] is not None else 0.0 for i in range(p)])
+    names = [f"v{i}" for i in range(p)]
+
+    def partial(batches):
+        acc = np.zeros((4, p, p))
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            raw = pdf[names].to_numpy(dtype=float)
+            present = ~np.isnan(raw)
+            m = present.astype(float)
+            a = np.where(present, raw - shift, 0.0)
+            acc[0] += m.T @ m
+            acc[1] += a.T @ m
+            acc[2] += (a * a).T @ m
+            acc[3] += a.T @ a
+        flat = acc.ravel()
+        yield pd.DataFrame({"k": np.arange(flat.size, dtype="int32"), "s": flat})
 
+    sums = (vals.mapInPandas(partial, "k int, s double").groupBy("k").agg(F.sum("s").alias("s")).collect())
+    acc = np.zeros(4 * p * p)
+    for r in sums:
+        acc[r["k"]] = r["s"]
+    n, sa, saa, sab = acc.reshape(4, p, p)
+    rows = []
+    for i, j in combinations(range(p), 2):
+        count = n[i, j]
+        r = None
+        if count >= 2:
+            sx, sy = sa[i, j], sa[j, i]
+            sxx, syy = saa[i, j], saa[j, i]
+            vx, vy = sxx - sx * sx / count, syy - sy * sy / count
+            cov = sab[i, j] - sx * sy / count
+            # A constant side leaves only rounding in its variance.
+            if vx > 1e-10 * sxx and vy > 1e-10 * syy and vx > 0 and vy > 0:
+                r = float(min(1.0, max(-1.0, cov / np.sqrt(vx * vy))))
+        rows.append((cols[i], cols[j], int(count), r))
+    return spark.createDataFrame(rows, "x_column string, y_column string, pairs bigint, r double")
 
-def _pair_entries(df: DataFrame, cols: Sequence[str], pairs: list[tuple[str, str]]) -> DataFrame:
-    """One (pair, x, y) row per input row and pair where both values are present."""
+
+def pair_value_counts(df: DataFrame, cols: Sequence[str], pairs: list[tuple[str, str]]) -> DataFrame:
+    """(pair, x, y, c): how many rows hold each value pair where both are present.
+
+    Each task counts its Arrow batches' value pairs with pandas, pair by pair,
+    and a shuffle aggregation adds the tasks' counts; a value pair held by a
+    third of the rows is one row per task before the shuffle.
+    """
     idx = {c: i for i, c in enumerate(cols)}
+    pair_idx = [(idx[a], idx[b]) for a, b in pairs]
+    names = [f"v{i}" for i in range(len(cols))]
     vals = df.select(*[_value(df, c).alias(f"v{i}") for i, c in enumerate(cols)])
-    entries = F.array(*[F.struct(F.lit(p).alias("pair"), F.col(f"v{idx[a]}").alias("x"),
-                                 F.col(f"v{idx[b]}").alias("y"))
-                        for p, (a, b) in enumerate(pairs)])
-    return (vals.select(F.inline(entries))
-            .filter(F.col("x").isNotNull() & F.col("y").isNotNull()))
+
+    def count(batches):
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            arr = pdf[names].to_numpy(dtype=float)
+            parts = []
+            for p, (i, j) in enumerate(pair_idx):
+                x, y = arr[:, i], arr[:, j]
+                ok = ~(np.isnan(x) | np.isnan(y))
+                if not ok.any():
+                    continue
+                vc = pd.DataFrame({"x": x[ok], "y": y[ok]}).value_counts(sort=False)
+                parts.append(pd.DataFrame({"pair": np.int32(p), "x": vc.index.get_level_values(0),
+                                           "y": vc.index.get_level_values(1), "c": vc.to_numpy(dtype="int64")}))
+            if parts:
+                yield pd.concat(parts, ignore_index=True)
+
+    return (vals.mapInPandas(count, "pair int, x double, y double, c long")
+            .groupBy("pair", "x", "y").agg(F.sum("c").alias("c")))
 
 
 def _name_pairs(df: DataFrame, pairs: list[tuple[str, str]], result: DataFrame) -> DataFrame:
@@ -105,18 +167,20 @@ def spearman_matrix(df: DataFrame, cols: Sequence[str], ranges: int = 64) -> Dat
     value counts; r is the weighted Pearson correlation of the two ranks.
     """
     pairs = pair_list(cols)
-    long = _pair_entries(df, cols, pairs)
     # The value-pair counts feed both rank tables and the final join, through
     # branches Spark cannot share; writing them once to the checkpoint folder
-    # saves rescanning and re-expanding the input for each branch.
+    # saves rescanning the input for each branch.
     checkpoint_root(df.sparkSession)
-    joint = long.groupBy("pair", "x", "y").agg(F.count(F.lit(1)).alias("c")).checkpoint(eager=True)
-    x_counts = joint.groupBy("pair", "x").agg(F.sum("c").alias("cx"))
-    y_counts = joint.groupBy("pair", "y").agg(F.sum("c").alias("cy"))
-    x_rank = average_rank(x_counts, ["pair"], "x", "cx", ranges=ranges).select(
-        "pair", "x", F.col("avg_rank").alias("rx"))
-    y_rank = average_rank(y_counts, ["pair"], "y", "cy", ranges=ranges).select(
-        "pair", "y", F.col("avg_rank").alias("ry"))
+    joint = pair_value_counts(df, cols, pairs).checkpoint(eager=True)
+    # Both sides' value counts in one table, so one ranking pass serves both.
+    sides = (joint.select("pair", F.lit(0).alias("side"), F.col("x").alias("v"), "c")
+             .unionByName(joint.select("pair", F.lit(1).alias("side"), F.col("y").alias("v"), "c"))
+             .groupBy("pair", "side", "v").agg(F.sum("c").alias("cv")))
+    # Checkpointed as well: both joins below read it, and a filter pushed into
+    # each would otherwise repeat the ranking.
+    ranks = average_rank(sides, ["pair", "side"], "v", "cv", ranges=ranges).checkpoint(eager=True)
+    x_rank = ranks.filter(F.col("side") == 0).select("pair", F.col("v").alias("x"), F.col("avg_rank").alias("rx"))
+    y_rank = ranks.filter(F.col("side") == 1).select("pair", F.col("v").alias("y"), F.col("avg_rank").alias("ry"))
     ranked = joint.join(x_rank, ["pair", "x"]).join(y_rank, ["pair", "y"])
     c, rx, ry = F.col("c").cast("double"), F.col("rx"), F.col("ry")
     moments = ranked.groupBy("pair").agg(
