@@ -34,11 +34,6 @@ def select_by_type(df: DataFrame, kind: str) -> DataFrame:
     return df.select(*[col(f.name) for f in df.schema.fields if keep(f.dataType)])
 
 
-def columns_of_type(df: DataFrame, kind: str) -> list[str]:
-    """Names of the columns ``select_by_type`` would keep."""
-    return select_by_type(df, kind).columns
-
-
 def project(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Keep the named columns, in the given order."""
     return df.select(*[col(c) for c in cols])

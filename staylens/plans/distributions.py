@@ -5,7 +5,6 @@ export, the numbers behind the project's heatmaps and distribution plots.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from staylens.functions.expressions import log1p_value
 from staylens.operators import stats

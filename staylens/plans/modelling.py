@@ -18,7 +18,7 @@ from staylens.operators import evaluate
 from staylens.operators import features as fx
 from staylens.operators import models
 from staylens.plans.exports import read_clean_export, write_clean_export
-from staylens.plans.listings import (CATEGORICAL_FEATURES, LABEL, MODEL_COLUMNS, NUMERIC_FEATURES,
+from staylens.plans.listings import (CATEGORICAL_FEATURES, LABEL, NUMERIC_FEATURES,
                                      POPULATIONS_SQL, clean_rows, complete_listing_rows, modelling_rows)
 from staylens.session import job_folder
 from staylens.sources.tables import raw_listings

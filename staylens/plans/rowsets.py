@@ -5,7 +5,6 @@ columns, deduplication, unions and the regional modelling table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from staylens.functions.expressions import PRICE_BANDS, band_weight, log1p_value, log_value, price_band
 from staylens.operators import clean as ops

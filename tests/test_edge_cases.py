@@ -216,3 +216,38 @@ def test_sql_view_and_inline_rows(spark):
 def test_drop_label(spark):
     df = spark.createDataFrame([(1, 2, 3)], "price int, weights int, beds int")
     assert clean.drop_label(df, "price", ["weights"]).columns == ["beds"]
+
+
+def test_small_inventory_operators(spark):
+    from staylens.functions.expressions import inverse_log, log1p_value, log_value, null_flag
+    df = spark.createDataFrame([("a", 10), ("a", None), ("b", 30), (None, 40)], "k string, v int")
+    assert sorted(profile.group_count(df, "k", "v").collect(), key=str) == sorted(
+        [("a", 1), ("b", 1), (None, 1)], key=str)
+    means = {r[0]: r[1] for r in profile.group_mean(df, "k", "v").collect()}
+    assert means == {"a": 10.0, "b": 30.0, None: 40.0}
+    s = profile.value_summary(df, "v").first()
+    assert (s["rows"], s["min"], s["max"], s["mean"]) == (4, 10, 40, 80 / 3)
+    assert [r[0] for r in profile.sort_desc(df.filter(F.col("v").isNotNull()), "v", ["k"]).collect()] == [None, "b", "a"]
+    assert profile.preview(df, 2).count() == 2
+    nulls = {r[0]: r[1] for r in profile.null_counts(df).collect()}
+    assert nulls == {"k": 1, "v": 1}
+    assert [r[0] for r in df.select(null_flag("v")).collect()] == [0, 1, 0, 0]
+    back = df.select(inverse_log(log_value("v"), "log").alias("a"),
+                     inverse_log(log1p_value("v"), "log1p").alias("b"), "v").collect()
+    assert all(r["v"] is None or (math.isclose(r["a"], r["v"]) and math.isclose(r["b"], r["v"])) for r in back)
+    counts = spark.createDataFrame([("a", 2)], "k string, n long")
+    assert clean.join_counts(df, counts, "k").count() == 2
+    assert clean.complete_on(df, ["k"]).count() == 3
+
+
+def test_tune_boosted_picks_lowest_error(spark):
+    from staylens.operators import models
+    rows = [(float(i % 7), float((i * 3) % 5), "a" if i % 2 else "b", float(2 * (i % 7) + (i % 2)))
+            for i in range(120)]
+    df = spark.createDataFrame(rows, "x double, z double, k string, y double")
+    spec = fx.ModelSpec("y", ("x", "z"), ("k",))
+    best, results = models.tune_boosted(df, spec, grid={"maxIter": [2, 5], "stepSize": [0.5], "maxDepth": [2]},
+                                        folds=2, parallelism=2)
+    assert len(results) == 2
+    lowest = min(results, key=lambda t: t[1])[0]
+    assert best.stages[-1].getMaxIter() == lowest["maxIter"]
