@@ -175,3 +175,38 @@ SELECT (SELECT n_train FROM overall)::BIGINT AS train_rows, count(*)::BIGINT AS
        avg(abs(y - p)) AS mae, sqrt(avg((y - p) * (y - p))) AS rmse
 FROM scored
 """
+
+
+def price_model_drift(spark: SparkSession, folder: str, cutoff: str | None = None,
+                      cutoff_share: float = 0.8) -> DataFrame:
+    """How the main price model holds up on later scrapes.
+
+    Rows are the fully complete rows with a readable scrape date.  The model
+    is trained on the hash-split training part of scrapes before ``cutoff``
+    (by default the date below which ``cutoff_share`` of the rows fall, from
+    an approximate quantile) and scored on two windows: the held-out rows of
+    the same period ('before_cutoff') and every row scraped on or after it
+    ('after_cutoff').  A rising error after the cutoff means the prices have
+    moved away from what the model learned.  Rows scraped late keep their own
+    scrape date, so they count in the window of that date.
+    """
+    rows = complete_listing_rows(raw_listings(spark, folder)).withColumn(
+        "scraped", F.to_date("calendar_last_scraped", "yyyy-MM-dd"))
+    rows = rows.filter(F.col("scraped").isNotNull())
+    if cutoff is None:
+        day = rows.agg(F.percentile_approx(F.unix_date("scraped"), cutoff_share, 10000).alias("d")).first()["d"]
+        cutoff_col = F.date_from_unix_date(F.lit(day))
+    else:
+        cutoff_col = F.to_date(F.lit(cutoff))
+    marked = fx.hash_split(rows, seed=SPLIT_SEED, train_share=TRAIN_SHARE).withColumn(
+        "window", F.when(F.col("scraped") < cutoff_col, F.lit("before_cutoff")).otherwise(F.lit("after_cutoff")))
+    train = marked.filter((F.col("window") == "before_cutoff") & (F.col("split") == "train"))
+    model = models.elastic_net(train, ROOM_SPEC)
+    scored = model.transform(marked.filter((F.col("window") == "after_cutoff") | (F.col("split") == "test")))
+    n_train = train.agg(F.count(F.lit(1)).cast("long").alias("train_rows"))
+    per_window = scored.groupBy("window").agg(F.count(F.lit(1)).cast("long").alias("rows"),
+                                              F.min("scraped").alias("first_scrape"),
+                                              F.max("scraped").alias("last_scrape"),
+                                              *evaluate.metric_columns(F.col(LABEL), F.col("prediction")))
+    return per_window.crossJoin(n_train).select("window", "train_rows", "rows", "first_scrape", "last_scrape",
+                                                "r2", "mae", "rmse")

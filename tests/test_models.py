@@ -99,3 +99,10 @@ def test_spec_checks_columns(spark):
     import pytest
     with pytest.raises(ValueError):
         fx.ModelSpec("price", ("missing",), ()).check(_toy(spark))
+
+
+def test_price_model_drift_windows(spark, sf001):
+    rows = {r["window"]: r for r in modelling.price_model_drift(spark, sf001).collect()}
+    assert set(rows) == {"before_cutoff", "after_cutoff"}
+    assert rows["before_cutoff"]["last_scrape"] < rows["after_cutoff"]["first_scrape"]
+    assert all(r["rows"] > 0 and r["rmse"] > 0 for r in rows.values())
