@@ -75,14 +75,15 @@ def value_counts_long(df: DataFrame, keys: Sequence[str], value: str | None = No
 
     Returns ``key_column``, ``key_value`` (the value as text) and ``rows``.  With
     ``value`` given, only rows where it is non-null are counted.  Rows whose key
-    is null are not counted for that key.
+    is null are not counted for that key.  Keys are grouped with their own
+    types; only the aggregated keys are turned into text.
     """
-    keyed = df.select(*[col(k).cast("string").alias(f"k{i}") for i, k in enumerate(keys)],
+    names = [f"k{i}" for i in range(len(keys))]
+    keyed = df.select(*[col(k).alias(names[i]) for i, k in enumerate(keys)],
                       *([col(value).alias("v")] if value else []))
     measure = F.count("v") if value else F.count(F.lit(1))
-    gid = F.grouping_id(*[f"k{i}" for i in range(len(keys))])
-    grouped = (keyed.groupingSets([[f"k{i}"] for i in range(len(keys))], *[f"k{i}" for i in range(len(keys))])
-               .agg(measure.alias("rows"), gid.alias("gid")))
+    grouped = (keyed.groupingSets([[c] for c in names], *names)
+               .agg(measure.alias("rows"), F.grouping_id(*names).alias("gid")))
     # grouping_id has one bit per key, the first key being the highest bit;
     # the key that is grouped on is the single zero bit.
     n = len(keys)
@@ -91,12 +92,26 @@ def value_counts_long(df: DataFrame, keys: Sequence[str], value: str | None = No
     for i, k in enumerate(keys):
         mask = ((1 << n) - 1) ^ (1 << (n - 1 - i))
         key_column = F.when(F.col("gid") == mask, F.lit(k)).otherwise(key_column)
-        key_value = F.when(F.col("gid") == mask, F.col(f"k{i}")).otherwise(key_value)
+        key_value = F.when(F.col("gid") == mask, F.col(names[i]).cast("string")).otherwise(key_value)
     out = grouped.select(key_column.alias("key_column"), key_value.alias("key_value"),
                          F.col("rows").cast("long").alias("rows"))
     return out.filter(F.col("key_value").isNotNull())
 
 
+def _typed(values: list[str], dtype: T.DataType) -> list:
+    """Key values read back from text into the column's own type."""
+    if isinstance(dtype, T.IntegralType):
+        return [int(v) for v in values]
+    if isinstance(dtype, (T.DoubleType, T.FloatType)):
+        return [float(v) for v in values]
+    if isinstance(dtype, T.DecimalType):
+        from decimal import Decimal
+        return [Decimal(v) for v in values]
+    if isinstance(dtype, T.BooleanType):
+        return [v == "true" for v in values]
+    return None
+
+
 def frequent_values(df: DataFrame, keys: Sequence[str], value: str | None = None,
                     min_count: int = 30) -> DataFrame:
     """Values of each key with at least ``min_count`` rows (a HAVING filter)."""
@@ -134,9 +149,16 @@ def drop_rare(df: DataFrame, keys: Sequence[str], value: str | None = None,
         allowed: dict[str, list[str]] = {k: [] for k in keys}
         for r in rows:
             allowed[r["key_column"]].append(r["key_value"])
+        types = {f.name: f.dataType for f in df.schema.fields}
         cond = F.lit(True)
         for k in keys:
-            cond = cond & col(k).cast("string").isin(allowed[k])
+            # Compare in the column's own type, so no row is turned into text
+            # and Parquet can use the values; other types compare as text.
+            if isinstance(types[k], T.StringType):
+                cond = cond & col(k).isin(allowed[k])
+                continue
+            typed = _typed(allowed[k], types[k])
+            cond = cond & (col(k).isin(typed) if typed is not None else col(k).cast("string").isin(allowed[k]))
         return df.filter(cond)
     table = frequent.checkpoint(eager=True)
     out = df
