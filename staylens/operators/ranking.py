@@ -4,10 +4,10 @@ A window ordered over a whole table runs in a single task.  These helpers get
 the same numbers with work spread over the cluster:
 
 * ``prefix_before``: for rows that are distinct on (group, value) and carry a
-  weight, the total weight of the group's rows with a smaller value.  Each
-  group's values are cut into ranges at approximate quantiles; range totals
-  give offsets (a small table), and a window inside each range adds the rest.
-  A hot value is a single aggregated row, so no range becomes one huge task.
+  weight, the total weight of the group's rows with a smaller value, from a
+  range-partitioned sort, running sums per task and offsets of earlier
+  partitions.  A hot value is a single aggregated row, so it never makes a
+  task large.
 * ``global_rank``: 1..n positions in a total order, via a range-partitioned
   sort, per-partition counts and partition offsets.
 """
@@ -21,25 +21,55 @@ from pyspark.sql import functions as F
 
 
 def prefix_before(df: DataFrame, group: Sequence[str], value: str, weight: str,
-                  ranges: int = 64, accuracy: int = 10000) -> DataFrame:
+                  partitions: int | None = None) -> DataFrame:
     """Add ``before``: the weight of same-group rows with a smaller ``value``.
 
-    Input rows must be unique on ``group`` + ``value``.
+    Input rows must be unique on ``group`` + ``value``.  Rows are
+    range-partitioned and sorted on (group, value), so a large group spreads
+    over several partitions; each task adds up running weights with pandas,
+    and the totals of earlier partitions of the same group (a table with at
+    most one row per group and partition) are added afterwards.  The numbered
+    rows are checkpointed so the totals and the final join read the same
+    partitions.
     """
-    cuts = [i / ranges for i in range(1, ranges)]
-    bounds = df.groupBy(*group).agg(
-        F.percentile_approx(F.col(value).cast("double"), F.array(*[F.lit(c) for c in cuts]), accuracy)
-        .alias("__bounds"))
-    with_range = (df.join(bounds, on=list(group), how="inner")
-                  .withColumn("__range", F.size(F.filter("__bounds", lambda b: b < F.col(value))))
-                  .drop("__bounds"))
-    totals = with_range.groupBy(*group, "__range").agg(F.sum(weight).alias("__total"))
-    earlier = Window.partitionBy(*group).orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    from pyspark.sql import types as T
+    from staylens.session import checkpoint_root
+
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = [*group, value]
+    parted = df.repartitionByRange(n_parts, *[F.col(k) for k in keys]).sortWithinPartitions(*keys)
+    schema = T.StructType(list(df.schema.fields) + [T.StructField("__part", T.IntegerType()),
+                                                    T.StructField("__local", T.LongType())])
+    group = list(group)
+
+    def running(batches):
+        import pandas as pd
+        from pyspark import TaskContext
+        part = TaskContext.get().partitionId()
+        carry_key, carry = None, 0
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            local = pdf.groupby(group, sort=False)[weight].cumsum() - pdf[weight]
+            first_key = tuple(pdf[group].iloc[0])
+            last_key = tuple(pdf[group].iloc[-1])
+            if carry_key is not None and first_key == carry_key:
+                same = (pdf[group] == pd.Series(first_key, index=group)).all(axis=1)
+                local = local + same.astype("int64") * carry
+            last = (pdf[group] == pd.Series(last_key, index=group)).all(axis=1)
+            carry = int(pdf.loc[last, weight].sum()) + (carry if carry_key == last_key else 0)
+            carry_key = last_key
+            yield pdf.assign(__part=part, __local=local.astype("int64"))
+
+    numbered = parted.mapInPandas(running, schema).checkpoint(eager=True)
+    totals = numbered.groupBy("__part", *group).agg(F.sum(weight).alias("__total"))
+    earlier = Window.partitionBy(*group).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.withColumn("__offset", F.coalesce(F.sum("__total").over(earlier), F.lit(0))).drop("__total")
-    inside = Window.partitionBy(*group, "__range").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
-    return (with_range.join(offsets, on=[*group, "__range"], how="inner")
-            .withColumn("before", F.col("__offset") + F.coalesce(F.sum(weight).over(inside), F.lit(0)))
-            .drop("__offset", "__range"))
+    return (numbered.join(offsets, on=["__part", *group], how="inner")
+            .withColumn("before", F.col("__offset") + F.col("__local"))
+            .drop("__part", "__local", "__offset"))
 
 
 def average_rank(df: DataFrame, group: Sequence[str], value: str, weight: str, **kw) -> DataFrame:

@@ -157,7 +157,7 @@ def target_correlation(df: DataFrame, target: str, cols: Sequence[str]) -> DataF
         "column_name", _guarded_r(F.col("m.sxy"), F.col("m.sxx"), F.col("m.syy")).alias("r"))
 
 
-def spearman_matrix(df: DataFrame, cols: Sequence[str], ranges: int = 64) -> DataFrame:
+def spearman_matrix(df: DataFrame, cols: Sequence[str], partitions: int | None = None) -> DataFrame:
     """Spearman r for every column pair, ranks taken within the pair's complete rows.
 
     Rows become (pair, x, y) counts: a pair's identical value pairs collapse
@@ -178,7 +178,7 @@ def spearman_matrix(df: DataFrame, cols: Sequence[str], ranges: int = 64) -> Dat
              .groupBy("pair", "side", "v").agg(F.sum("c").alias("cv")))
     # Checkpointed as well: both joins below read it, and a filter pushed into
     # each would otherwise repeat the ranking.
-    ranks = average_rank(sides, ["pair", "side"], "v", "cv", ranges=ranges).checkpoint(eager=True)
+    ranks = average_rank(sides, ["pair", "side"], "v", "cv", partitions=partitions).checkpoint(eager=True)
     x_rank = ranks.filter(F.col("side") == 0).select("pair", F.col("v").alias("x"), F.col("avg_rank").alias("rx"))
     y_rank = ranks.filter(F.col("side") == 1).select("pair", F.col("v").alias("y"), F.col("avg_rank").alias("ry"))
     ranked = joint.join(x_rank, ["pair", "x"]).join(y_rank, ["pair", "y"])

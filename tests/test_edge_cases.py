@@ -93,7 +93,7 @@ def test_spearman_matches_pandas(spark):
     pdf = pd.DataFrame({"x": x, "y": y})
     df = spark.createDataFrame([(None if np.isnan(a) else float(a), None if np.isnan(b) else float(b))
                                 for a, b in zip(x, y)], "x double, y double")
-    got = stats.spearman_matrix(df, ["x", "y"], ranges=4).collect()[0]
+    got = stats.spearman_matrix(df, ["x", "y"], partitions=5).collect()[0]
     assert math.isclose(got["r"], pdf.corr(method="spearman").loc["x", "y"], rel_tol=1e-9)
     assert got["pairs"] == int((~(np.isnan(x) | np.isnan(y))).sum())
 
