@@ -42,7 +42,7 @@ def written(df: DataFrame, name: str) -> DataFrame:
 
 def to_stream(batch: pa.RecordBatch) -> bytes:
     sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, batch.schema) as writer:
+    with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
         writer.write_batch(batch)
     return sink.getvalue().to_pybytes()
 
@@ -138,19 +138,19 @@ def in_block_order(keys: np.ndarray, values: list, parts: int, dtype: str,
     return out
 
 
-def finish(blocks: DataFrame, values: DataFrame, done: Callable[[pa.RecordBatch, np.ndarray], Iterator[pa.RecordBatch]],
+def finish(blocks: DataFrame, values: DataFrame, done: Callable[..., Iterator[pa.RecordBatch]],
            schema, dtype: str, route: Callable[[np.ndarray], np.ndarray] = by_hash) -> DataFrame:
-    """Join each block with its values; ``done`` turns its documents and keys into result rows."""
+    """Join each block with its values; ``done`` turns (block, documents, keys, values) into result rows."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
-                row = {c: batch.column(c)[i].as_py() for c in ("rows", "keys", "values", "parts")}
+                row = {c: batch.column(c)[i].as_py() for c in ("block", "rows", "keys", "values", "parts")}
                 keys = np.frombuffer(row["keys"], "<u8")
                 found = in_block_order(keys, row["values"] or [], row["parts"] or 1, dtype, route)
-                yield from done(from_stream(row["rows"]), keys, found)
+                yield from done(row["block"], from_stream(row["rows"]), keys, found)
 
-    joined = blocks.select("block", "rows", "keys").join(values, "block", "left").drop("block")
+    joined = blocks.select("block", "rows", "keys").join(values, "block", "left")
     return joined.mapInArrow(run, schema)
 
 

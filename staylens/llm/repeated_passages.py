@@ -22,7 +22,6 @@ passage that a third of all documents share is one entry per block.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -262,8 +261,8 @@ def cut_repeats(docs: DataFrame, text: str = "text", length: int = 400) -> DataF
         return tuple(x if k == 0 else x.astype(np.uint32) for k, x in enumerate(
             bl.add_up(np.concatenate([names, whole]), np.concatenate([weight, np.ones(len(whole), np.int64)]))))
 
-    def edges(batch: pa.RecordBatch, keys: np.ndarray, found: np.ndarray) -> Iterator[pa.RecordBatch]:
-        """Per block: documents, windows known to repeat, windows to ask about, and their digests."""
+    def edges(block: str, batch: pa.RecordBatch, keys: np.ndarray, found: np.ndarray) -> Iterator[pa.RecordBatch]:
+        """Per block: windows known to repeat, windows to ask about, and their digests."""
         data, offsets = text_bytes(batch.column(column))
         sure = asked = np.empty(0, np.int64)
         digests = np.empty(0, np.uint64)
@@ -291,11 +290,10 @@ def cut_repeats(docs: DataFrame, text: str = "text", length: int = 400) -> DataF
                 alone = ~again[fresh][order]  # the answer matters only for windows not known to repeat
                 asked = np.where(alone, asked, -1)
         yield pa.record_batch(
-            [pa.array([uuid.uuid4().hex]), pa.array([bl.to_stream(batch)], pa.binary()),
-             pa.array([digests.tobytes()], pa.binary()), pa.array([np.ones(len(digests), "<u4").tobytes()], pa.binary()),
+            [pa.array([block]), pa.array([digests.tobytes()], pa.binary()), pa.array([np.ones(len(digests), "<u4").tobytes()], pa.binary()),
              pa.array([np.stack([sure, sure_last]).astype("<i4").tobytes()], pa.binary()),
              pa.array([asked.astype("<i4").tobytes()], pa.binary())],
-            names=["block", "rows", "keys", "counts", "sure", "asked"])
+            names=["block", "keys", "counts", "sure", "asked"])
 
     def remains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in batches:
@@ -328,12 +326,13 @@ def cut_repeats(docs: DataFrame, text: str = "text", length: int = 400) -> DataF
             names=[*batch.schema.names, "n_bytes", "n_removed", "n_spans", "kept"])
 
     packed = bl.pack(source, column, keys_of, "passage_blocks")
-    schema = f"{bl.BLOCK_SCHEMA}, sure binary, asked binary"
+    schema = "block string, keys binary, counts binary, sure binary, asked binary"
     second = bl.written(bl.finish(packed, bl.combine(packed, first_sender), edges, schema, "<u8"), "passage_edges")
     answers = bl.combine(second, elsewhere)
     result = T.StructType(list(source.schema.fields) + list(T._parse_datatype_string(
         "n_bytes long, n_removed long, n_spans long, kept binary")))
-    cleaned = second.join(answers, "block", "left").mapInArrow(remains, result)
+    cleaned = (packed.select("block", "rows").join(second.drop("counts"), "block").join(answers, "block", "left")
+               .mapInArrow(remains, result))
     return cleaned.select(*[F.col(f"in_{i}").alias(c) for i, c in enumerate(docs.columns)
                             if c not in ("n_bytes", "n_removed", "n_spans", "kept")],
                           "n_bytes", "n_removed", "n_spans", "kept")

@@ -111,7 +111,7 @@ def sketched(docs: DataFrame, text: str, n: int, percent: int, largest: int = 1
         found = [sketch_keys(s, percent, edges) for s in shingle_sets(batch.column(text), n)]
         return bl.add_up(np.concatenate(found) if found else np.empty(0, np.uint64))
 
-    def done(batch: pa.RecordBatch, keys: np.ndarray, found: np.ndarray) -> Iterator[pa.RecordBatch]:
+    def done(block: str, batch: pa.RecordBatch, keys: np.ndarray, found: np.ndarray) -> Iterator[pa.RecordBatch]:
         seen, names, shared, shingles, bits = {None}, [], [], [], []
         sets = shingle_sets(batch.column(text), n)
         for s in sets:
