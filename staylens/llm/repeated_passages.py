@@ -223,18 +223,6 @@ def to_runs(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return windows[np.concatenate([[0], cut + 1])], windows[np.append(cut, len(windows) - 1)]
 
 
-def first_sender(keys: list[np.ndarray], counts: list[np.ndarray]) -> list[np.ndarray]:
-    """Merge rule: twice the corpus-wide count of a key, plus one for the first block that sent it."""
-    every, sums = bl.add_up(np.concatenate(keys), np.concatenate(counts))
-    sent = np.zeros(len(every), bool)
-    out = []
-    for k in keys:
-        at = np.searchsorted(every, k)
-        out.append((2 * sums[at].astype(np.uint64) + ~sent[at]).astype("<u8"))
-        sent[at] = True
-    return out
-
-
 def elsewhere(keys: list[np.ndarray], counts: list[np.ndarray]) -> list[np.ndarray]:
     """Merge rule: is a block's digest in another block's sorted list too?"""
     every = np.sort(np.concatenate(keys))
@@ -327,7 +315,7 @@ def cut_repeats(docs: DataFrame, text: str = "text", length: int = 400) -> DataF
 
     packed = bl.pack(source, column, keys_of, "passage_blocks")
     schema = "block string, keys binary, counts binary, sure binary, asked binary"
-    second = bl.written(bl.finish(packed, bl.combine(packed, first_sender), edges, schema, "<u8"), "passage_edges")
+    second = bl.written(bl.finish(packed, bl.combine(packed, bl.first_sender), edges, schema, "<u8"), "passage_edges")
     answers = bl.combine(second, elsewhere)
     result = T.StructType(list(source.schema.fields) + list(T._parse_datatype_string(
         "n_bytes long, n_removed long, n_spans long, kept binary")))
