@@ -215,6 +215,16 @@ def covered(first: np.ndarray, last: np.ndarray, length: int) -> tuple[np.ndarra
     return first[opens], end[np.append(opens[1:], True)]
 
 
+def character_start(data: np.ndarray, at: np.ndarray, step: int) -> np.ndarray:
+    """Positions moved by ``step`` until none is inside a UTF-8 character."""
+    at = at.copy()
+    while True:
+        inside = (at < len(data)) & ((data[np.minimum(at, len(data) - 1)] & 0xC0) == 0x80)
+        if not inside.any():
+            return at
+        at[inside] += step
+
+
 def to_runs(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Sorted window positions as runs first..last."""
     if not len(windows):
@@ -229,11 +239,12 @@ def elsewhere(keys: list[np.ndarray], counts: list[np.ndarray]) -> list[np.ndarr
     return [(np.searchsorted(every, k, "right") - np.searchsorted(every, k) > 1).astype("u1") for k in keys]
 
 
-def cut_repeats(docs: DataFrame, text: str = "text", length: int = 400) -> DataFrame:
+def cut_repeats(docs: DataFrame, text: str = "text", length: int = 400, whole_characters: bool = False) -> DataFrame:
     """Add to every row of ``docs`` what remains of its text without repeated bytes.
 
     Added columns: ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept`` (binary,
-    as a cut may fall inside a character).  Every occurrence of a repeated string
+    as a cut may fall inside a character; with ``whole_characters`` a character that
+    is only partly repeated stays).  Every occurrence of a repeated string
     of ``length`` bytes or more is removed, judged on the input texts.  A null
     text is empty; rows with equal texts repeat each other.  A task holds a few
     MB of text, or one text if that is longer.
@@ -304,6 +315,8 @@ def cut_repeats(docs: DataFrame, text: str = "text", length: int = 400) -> DataF
         for d in range(batch.num_rows):
             own = slice(at[d], at[d + 1])
             a, b = covered(first[own], last[own], length)
+            if whole_characters:
+                a, b = character_start(data, a, 1), character_start(data, b, -1)
             cuts = np.concatenate([[offsets[d]], np.stack([a, b], 1).ravel(), [offsets[d + 1]]])
             kept.append(b"".join(data[x:y].tobytes() for x, y in zip(cuts[0::2], cuts[1::2])))
             removed.append(int((b - a).sum()))
