@@ -5,14 +5,15 @@ runs, byte windows, n-grams), how often it occurs in the whole corpus.  A Spark
 row per key would cost far more than the key itself, so documents are packed:
 
 1. ``pack`` cuts the input into blocks of a few MB.  A block is one row that
-   holds its documents (as an Arrow stream), its distinct keys in sorted order
-   and their local counts.  The table is written to the shared folder, so a
+   holds its documents (as a compressed Arrow stream), its distinct keys in
+   sorted order and their local counts.  The table is written to the shared folder, so a
    lost executor only costs a reread.
 2. ``combine`` cuts every block's keys into parts, shuffles the parts, merges
    them, and returns each block's values in the block's own order.  A key
    occurs at most once per block, so the most frequent key is no more work
    than any other; the number of parts follows the number of keys.
-3. The operator joins the values to the blocks and finishes its documents.
+3. The operator joins the values to the blocks, makes each block's keys again
+   (cheaper than moving them) and finishes its documents.
 """
 
 from __future__ import annotations
@@ -36,7 +37,7 @@ BLOCK_SCHEMA = "block string, rows binary, keys binary, counts binary"
 def written(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new folder in the shared location and read it back."""
     folder = f"{job_folder(df.sparkSession, name)}/table"
-    df.write.parquet(folder)
+    df.write.option("compression", "zstd").parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
@@ -138,19 +139,20 @@ def in_block_order(keys: np.ndarray, values: list, parts: int, dtype: str,
     return out
 
 
-def finish(blocks: DataFrame, values: DataFrame, done: Callable[..., Iterator[pa.RecordBatch]],
-           schema, dtype: str, route: Callable[[np.ndarray], np.ndarray] = by_hash) -> DataFrame:
+def finish(blocks: DataFrame, values: DataFrame, keys_of: Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]],
+           done: Callable[..., Iterator[pa.RecordBatch]], schema, dtype: str, route: Callable[[np.ndarray], np.ndarray] = by_hash) -> DataFrame:
     """Join each block with its values; ``done`` turns (block, documents, keys, values) into result rows."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
-                row = {c: batch.column(c)[i].as_py() for c in ("block", "rows", "keys", "values", "parts")}
-                keys = np.frombuffer(row["keys"], "<u8")
+                row = {c: batch.column(c)[i].as_py() for c in ("block", "rows", "values", "parts")}
+                documents = from_stream(row["rows"])
+                keys, _ = keys_of(documents)
                 found = in_block_order(keys, row["values"] or [], row["parts"] or 1, dtype, route)
-                yield from done(row["block"], from_stream(row["rows"]), keys, found)
+                yield from done(row["block"], documents, keys, found)
 
-    joined = blocks.select("block", "rows", "keys").join(values, "block", "left")
+    joined = blocks.select("block", "rows").join(values, "block", "left")
     return joined.mapInArrow(run, schema)
 
 

@@ -198,13 +198,12 @@ def score_texts(docs: DataFrame, training: str, text: str = "text") -> DataFrame
                 batch = bl.from_stream(row["rows"])
                 data, offsets = text_bytes(batch.column(column))
                 data = LOWER[data]
-                known, every = np.frombuffer(row["keys"], "<u8"), np.frombuffer(row["strings"], "<u8")
+                (words, first), (keys, start) = words_of(data, offsets), strings_of(data, offsets)
+                known, every = bl.add_up(words)[0], bl.add_up(keys)[0]
                 count = bl.in_block_order(known, row["values"], row["parts"], "<u8") >> np.uint64(1)
                 cost = bl.in_block_order(every, row["costs"], row["cost_parts"], "<f4", near_context)
-                words, first = words_of(data, offsets)
                 count = count[np.searchsorted(known, words)]
                 base = np.add.reduceat(np.log10(count + 1.0), first[:-1]) - np.diff(first) * np.log10(train_tokens + kinds + 1.0)
-                keys, start = strings_of(data, offsets)
                 own = np.add.reduceat(spread(keys, every, cost).astype(np.float64), start[:-1])
                 values = [np.diff(first), np.add.reduceat((count > 0).astype(np.int64), first[:-1]),
                           np.full(batch.num_rows, train_tokens), base, own]
@@ -213,7 +212,7 @@ def score_texts(docs: DataFrame, training: str, text: str = "text") -> DataFrame
 
     schema = T.StructType(source.drop("learn").schema.fields + T._parse_datatype_string(
         "n_tokens long, n_known long, train_tokens long, base_score double, score double").fields)
-    joined = (packed.select("block", "rows", "keys", "strings").join(words, "block")
+    joined = (packed.select("block", "rows").join(words, "block")
               .join(costs.toDF("block", "costs", "cost_parts"), "block"))
     return joined.mapInArrow(score, schema).select(*[F.col(f"in_{i}").alias(c) for i, c in enumerate(names) if c not in added], *added)
 

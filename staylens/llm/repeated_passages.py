@@ -34,6 +34,9 @@ from staylens.llm import blocks as bl
 from staylens.llm.textbytes import MULTIPLIER, OTHER, eight_bytes, mix, text_bytes
 from staylens.sources.tables import read_table
 
+# Sorting suffixes takes about 100 times the memory of the text.
+BLOCK_BYTES = 2 << 20
+
 
 class Hashes:
     """Hashes of the 2^k-byte strings at every position of ``data``, made by doubling."""
@@ -326,9 +329,9 @@ def cut_repeats(docs: DataFrame, text: str = "text", length: int = 400, whole_ch
              pa.array(kept, pa.binary())],
             names=[*batch.schema.names, "n_bytes", "n_removed", "n_spans", "kept"])
 
-    packed = bl.pack(source, column, keys_of, "passage_blocks")
+    packed = bl.pack(source, column, keys_of, "passage_blocks", BLOCK_BYTES)
     schema = "block string, keys binary, counts binary, sure binary, asked binary"
-    second = bl.written(bl.finish(packed, bl.combine(packed, bl.first_sender), edges, schema, "<u8"), "passage_edges")
+    second = bl.written(bl.finish(packed, bl.combine(packed, bl.first_sender), keys_of, edges, schema, "<u8"), "passage_edges")
     answers = bl.combine(second, elsewhere)
     result = T.StructType(list(source.schema.fields) + list(T._parse_datatype_string(
         "n_bytes long, n_removed long, n_spans long, kept binary")))

@@ -135,7 +135,7 @@ def sketched(docs: DataFrame, text: str, n: int, percent: int, largest: int = 1
     schema = T.StructType([T.StructField(f"in_{i}", f.dataType) for i, f in enumerate(docs.schema)]
                           + list(T._parse_datatype_string("row long, n_shingles long, set binary, "
                                                           "shared array<long>, shingles array<long>, bits array<long>")))
-    return bl.finish(packed, bl.combine(packed, bl.totals), done, schema, "<u8")
+    return bl.finish(packed, bl.combine(packed, bl.totals), keys_of, done, schema, "<u8")
 
 
 def linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:

@@ -42,11 +42,13 @@ def word_features(data: np.ndarray, words: Words) -> np.ndarray:
     """Feature buckets of every word: the word and its first 4, 5 and 6 bytes."""
     begin = eight_bytes(data)[words.starts]
     length = words.ends - words.starts
-    out = [words.hashes]
-    for k in (4, 5, 6):
+    out = np.empty((4, len(length)), np.int32)
+    out[0] = mix(words.hashes) >> np.uint64(64 - BUCKET_BITS)
+    for row, k in enumerate((4, 5, 6), 1):
         kept = np.minimum(length, k).astype(np.uint64) * np.uint64(8)
-        out.append((begin & ((np.uint64(1) << kept) - np.uint64(1))) * MULTIPLIER + np.uint64(k))
-    return (mix(np.stack(out)) >> np.uint64(64 - BUCKET_BITS)).astype(np.int32)
+        start = (begin & ((np.uint64(1) << kept) - np.uint64(1))) * MULTIPLIER + np.uint64(k)
+        out[row] = mix(start) >> np.uint64(64 - BUCKET_BITS)
+    return out
 
 
 def chain(emission: np.ndarray, opens: np.ndarray, field: Field) -> tuple[np.ndarray, np.ndarray]:
@@ -141,7 +143,8 @@ def fit(texts: pa.Array, toxic: np.ndarray, rounds: int = 40, evidence: float =
     expected = np.maximum((bad + good) * share, 1e-9)
     rest = np.maximum((bad + good) * (1 - share), 1e-9)
     ratio = 2 * (bad * np.log(np.maximum(bad, 1) / expected) + good * np.log(np.maximum(good, 1) / rest))
-    telling = (ratio > evidence) & (good < 0.05 * bad)
+    # Words of a line that a few texts share by chance are not typical of toxic texts.
+    telling = (ratio > evidence) & (good < 0.05 * bad) & (bad >= 0.02 * (used & toxic).sum())
     label = telling[features].any(0) & toxic[owner]
     # Toxic texts without a telling word would teach that their unknown toxic words are clean.
     explained = np.bincount(owner[label], minlength=len(texts)) > 0
@@ -150,7 +153,7 @@ def fit(texts: pa.Array, toxic: np.ndarray, rounds: int = 40, evidence: float =
     owner, features, label = owner[kept], features[:, kept], label[kept].astype(float)
     opens = np.append(True, owner[1:] != owner[:-1])
     buckets, at = np.unique(features, return_inverse=True)
-    at = at.reshape(features.shape)
+    at = at.reshape(features.shape).astype(np.int32)
     weights = np.zeros(len(buckets) + 5)
     moment, square = np.zeros_like(weights), np.zeros_like(weights)
     weights[-5:] = [field.start, *field.moves.ravel()]
@@ -158,7 +161,7 @@ def fit(texts: pa.Array, toxic: np.ndarray, rounds: int = 40, evidence: float =
     before, now = label[:-1][follows], label[1:][follows]
     for k in range(1, rounds + 1):
         field = Field(weights[:-5], weights[-5], weights[-4:].reshape(2, 2))
-        emission = weights[at].sum(0)
+        emission = sum(weights[row] for row in at)
         p, q = chain(emission, opens, field)
         share = marginals(p, q)
         miss = label - share
@@ -182,7 +185,7 @@ def fit(texts: pa.Array, toxic: np.ndarray, rounds: int = 40, evidence: float =
 
 
 def learn(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text: str = "text",
-          most_toxic: int = 1500, most_clean: int = 6000, longest: int = 20_000) -> Field:
+          most_toxic: int = 1500, most_clean: int = 4000, longest: int = 10_000) -> Field:
     """Fit a field on at most ``most_toxic`` toxic and ``most_clean`` clean texts of up to ``longest`` bytes.
 
     ``labels`` has the id and ``toxic`` (1 or 0).  The texts are those with the
