@@ -156,12 +156,6 @@ def finish(blocks: DataFrame, values: DataFrame, keys_of: Callable[[pa.RecordBat
     return joined.mapInArrow(run, schema)
 
 
-def totals(keys: list[np.ndarray], counts: list[np.ndarray]) -> list[np.ndarray]:
-    """Merge rule: the corpus-wide count of each key."""
-    every, sums = add_up(np.concatenate(keys), np.concatenate(counts))
-    return [sums[np.searchsorted(every, k)].astype("<u8") for k in keys]
-
-
 def first_sender(keys: list[np.ndarray], counts: list[np.ndarray]) -> list[np.ndarray]:
     """Merge rule: twice the corpus-wide count of a key, plus one for the first block that sent it."""
     every, sums = add_up(np.concatenate(keys), np.concatenate(counts))

@@ -99,16 +99,21 @@ def set_name(shingles: np.ndarray) -> bytes:
     return np.array(both, "<u8").tobytes()
 
 
+def set_key(name: bytes) -> np.uint64:
+    return mix(np.frombuffer(name, "<u8")[:1] + MULTIPLIER)[0]
+
+
 def sketched(docs: DataFrame, text: str, n: int, percent: int, largest: int = 1 << 40) -> DataFrame:
     """``docs`` with size and name of each shingle set; with its keys and shingles where a key occurs twice.
 
-    The result is a written table.  ``row`` numbers its rows.  Of equal sets in
-    one block only the first carries keys and shingles.
+    ``row`` numbers the rows of the result.  Of all rows with equal sets only one
+    carries keys and shingles: the first in the block that is first to send the set.
     """
     edges = size_bands(percent, largest)
 
     def keys_of(batch: pa.RecordBatch):
-        found = [sketch_keys(s, percent, edges) for s in shingle_sets(batch.column(text), n)]
+        found = [np.append(sketch_keys(s, percent, edges), set_key(set_name(s)))
+                 for s in shingle_sets(batch.column(text), n) if len(s)]
         return bl.add_up(np.concatenate(found) if found else np.empty(0, np.uint64))
 
     def done(block: str, batch: pa.RecordBatch, keys: np.ndarray, found: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -117,9 +122,9 @@ def sketched(docs: DataFrame, text: str, n: int, percent: int, largest: int = 1
         for s in sets:
             names.append(set_name(s) if len(s) else None)
             own = keys[:0]
-            if names[-1] not in seen:
+            if names[-1] not in seen and found[np.searchsorted(keys, set_key(names[-1]))] & 1:
                 own = sketch_keys(s, percent, edges)
-                own = own[found[np.searchsorted(keys, own)] > 1]
+                own = own[found[np.searchsorted(keys, own)] > 3]
             seen.add(names[-1])
             shared.append(own.view(np.int64) if len(own) else None)
             shingles.append(s.view(np.int64) if len(own) else None)
@@ -135,7 +140,7 @@ def sketched(docs: DataFrame, text: str, n: int, percent: int, largest: int = 1
     schema = T.StructType([T.StructField(f"in_{i}", f.dataType) for i, f in enumerate(docs.schema)]
                           + list(T._parse_datatype_string("row long, n_shingles long, set binary, "
                                                           "shared array<long>, shingles array<long>, bits array<long>")))
-    return bl.finish(packed, bl.combine(packed, bl.totals), keys_of, done, schema, "<u8")
+    return bl.finish(packed, bl.combine(packed, bl.first_sender), keys_of, done, schema, "<u8")
 
 
 def linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -182,8 +187,7 @@ def components(links: DataFrame) -> DataFrame:
 
 def near_groups(table: DataFrame, percent: int) -> DataFrame:
     """(node, root) for the shingle sets of ``table`` that are linked with another set."""
-    sets = bl.written(table.filter("shared is not null").select("set", "n_shingles", "shared", "shingles", "bits")
-                      .dropDuplicates(["set"]), "near_sets")
+    sets = table.filter("shared is not null")
     # The set with the most shared parts is the likeliest original of its copies, so it goes first.
     members = sets.select("set", F.size("shared").alias("parts"), F.explode("shared").alias("key"))
     first = members.groupBy("key").agg(F.max(F.struct("parts", "set")).alias("a"), F.min("set").alias("low"),

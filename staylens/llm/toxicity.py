@@ -25,29 +25,39 @@ from staylens.llm.textbytes import (ALPHANUMERIC, LOWER, MULTIPLIER, Words, eigh
                                     slices, text_bytes)
 from staylens.sources.tables import read_table
 
-BUCKET_BITS = 20
+# A feature is a number of 28 bits: its bucket, and 8 more bits that tell features of one bucket apart.
+FEATURE_BITS, BUCKET_BITS = 28, 20
 STEPS = 64
 
 
 @dataclass
 class Field:
-    """Weights: one for each feature bucket, for a toxic start, and for (clean, toxic) -> (clean, toxic)."""
+    """Weights: of the strongest feature in each bucket, of a toxic start, and of (clean, toxic) -> (clean, toxic)."""
 
     features: np.ndarray
+    checks: np.ndarray
     start: float
     moves: np.ndarray
 
+    def emission(self, features: np.ndarray) -> np.ndarray:
+        """Summed weights of the features of each word."""
+        out = np.zeros(features.shape[1])
+        for row in features:
+            bucket = row >> (FEATURE_BITS - BUCKET_BITS)
+            out += np.where(self.checks[bucket] == (row & 0xFF), self.features[bucket], 0)
+        return out
+
 
 def word_features(data: np.ndarray, words: Words) -> np.ndarray:
-    """Feature buckets of every word: the word and its first 4, 5 and 6 bytes."""
+    """Features of every word: the word and its first 4, 5 and 6 bytes."""
     begin = eight_bytes(data)[words.starts]
     length = words.ends - words.starts
     out = np.empty((4, len(length)), np.int32)
-    out[0] = mix(words.hashes) >> np.uint64(64 - BUCKET_BITS)
+    out[0] = mix(words.hashes) >> np.uint64(64 - FEATURE_BITS)
     for row, k in enumerate((4, 5, 6), 1):
         kept = np.minimum(length, k).astype(np.uint64) * np.uint64(8)
         start = (begin & ((np.uint64(1) << kept) - np.uint64(1))) * MULTIPLIER + np.uint64(k)
-        out[row] = mix(start) >> np.uint64(64 - BUCKET_BITS)
+        out[row] = mix(start) >> np.uint64(64 - FEATURE_BITS)
     return out
 
 
@@ -120,7 +130,7 @@ def fit(texts: pa.Array, toxic: np.ndarray, rounds: int = 40, evidence: float =
     data, offsets = text_bytes(texts)
     data = LOWER[data]
     words = find_words(data, offsets, ALPHANUMERIC)
-    field = Field(np.zeros(1 << BUCKET_BITS, np.float32), -5.0, np.array([[0.0, -5.0], [0.0, -1.0]]))
+    field = Field(np.zeros(1 << BUCKET_BITS, np.float32), np.zeros(1 << BUCKET_BITS, np.uint8), -5.0, np.array([[0.0, -5.0], [0.0, -1.0]]))
     # Of near copies only one text counts, or all their words would look like labels.
     runs, seen, used = hash_windows(words.hashes, 3), set(), np.zeros(len(texts), bool)
     for d, (a, b) in enumerate(zip(words.first[:-1], words.first[1:])):
@@ -133,7 +143,9 @@ def fit(texts: pa.Array, toxic: np.ndarray, rounds: int = 40, evidence: float =
     features = word_features(data, words)
     kept = used[owner]
     owner, features = owner[kept], features[:, kept]
-    bad, good = np.zeros(1 << BUCKET_BITS), np.zeros(1 << BUCKET_BITS)
+    names, at = np.unique(features, return_inverse=True)
+    features = at.reshape(features.shape).astype(np.int32)
+    bad, good = np.zeros(len(names)), np.zeros(len(names))
     for row in features:
         pairs = np.unique(row.astype(np.int64) * len(texts) + owner)
         bucket, text = pairs // len(texts), pairs % len(texts)
@@ -152,22 +164,20 @@ def fit(texts: pa.Array, toxic: np.ndarray, rounds: int = 40, evidence: float =
     kept = (explained | (clean & (np.cumsum(clean) <= most_clean)))[owner]
     owner, features, label = owner[kept], features[:, kept], label[kept].astype(float)
     opens = np.append(True, owner[1:] != owner[:-1])
-    buckets, at = np.unique(features, return_inverse=True)
-    at = at.reshape(features.shape).astype(np.int32)
-    weights = np.zeros(len(buckets) + 5)
+    weights = np.zeros(len(names) + 5)
     moment, square = np.zeros_like(weights), np.zeros_like(weights)
     weights[-5:] = [field.start, *field.moves.ravel()]
     follows = ~opens[1:]
     before, now = label[:-1][follows], label[1:][follows]
     for k in range(1, rounds + 1):
-        field = Field(weights[:-5], weights[-5], weights[-4:].reshape(2, 2))
-        emission = sum(weights[row] for row in at)
+        field = Field(weights[:-5], field.checks, weights[-5], weights[-4:].reshape(2, 2))
+        emission = sum(weights[row] for row in features)
         p, q = chain(emission, opens, field)
         share = marginals(p, q)
         miss = label - share
         slope = np.zeros_like(weights)
-        for row in at:
-            slope[:-5] += np.bincount(row, weights=miss, minlength=len(buckets))
+        for row in features:
+            slope[:-5] += np.bincount(row, weights=miss, minlength=len(names))
         slope[-5] = miss[opens].sum()
         gain = np.exp(np.clip(emission[1:][follows], -30, 30))
         left, right, move = p[:-1][follows], q[1:][follows], np.exp(field.moves)
@@ -179,13 +189,15 @@ def fit(texts: pa.Array, toxic: np.ndarray, rounds: int = 40, evidence: float =
         slope -= 0.05 * weights
         moment, square = 0.9 * moment + 0.1 * slope, 0.99 * square + 0.01 * slope ** 2
         weights += 0.4 * (moment / (1 - 0.9 ** k)) / (np.sqrt(square / (1 - 0.99 ** k)) + 1e-3)
-    features = np.zeros(1 << BUCKET_BITS, np.float32)
-    features[buckets] = weights[:-5]
-    return Field(features, weights[-5], weights[-4:].reshape(2, 2))
+    strongest = np.argsort(np.abs(weights[:-5]))  # the last one written to a bucket stays
+    bucket = names[strongest] >> (FEATURE_BITS - BUCKET_BITS)
+    table, checks = np.zeros(1 << BUCKET_BITS, np.float32), np.zeros(1 << BUCKET_BITS, np.uint8)
+    table[bucket], checks[bucket] = weights[strongest], names[strongest] & 0xFF
+    return Field(table, checks, weights[-5], weights[-4:].reshape(2, 2))
 
 
 def learn(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text: str = "text",
-          most_toxic: int = 1500, most_clean: int = 4000, longest: int = 10_000) -> Field:
+          most_toxic: int = 1500, most_clean: int = 3000, longest: int = 8_000) -> Field:
     """Fit a field on at most ``most_toxic`` toxic and ``most_clean`` clean texts of up to ``longest`` bytes.
 
     ``labels`` has the id and ``toxic`` (1 or 0).  The texts are those with the
@@ -223,7 +235,7 @@ def tag_toxic(docs: DataFrame, field: Field, text: str = "text", threshold: floa
                 words = find_words(data, offsets, ALPHANUMERIC)
                 score, spans = np.zeros(batch.num_rows), [[] for _ in range(batch.num_rows)]
                 if len(words.starts):
-                    emission = field.features[word_features(data, words)].sum(0, dtype=np.float64)
+                    emission = field.emission(word_features(data, words))
                     owner = words.owner()
                     share = marginals(*chain(emission, np.append(True, owner[1:] != owner[:-1]), field))
                     filled = np.diff(words.first) > 0
