@@ -104,7 +104,7 @@ def nearest(vectors: DataFrame, queries: Column, id_column: str = "vec_id", vect
     total = rows.count()
     sample = rows.orderBy(F.xxhash64("id"), "id").limit(sample_rows).select("v").toPandas()["v"]
     lengths = sample.map(len)
-    width = int(lengths.mode()[0]) if len(sample) else 0
+    width = int(lengths.mode()[0]) if len(sample) else 1
     sample = np.array(sample[lengths == width].tolist(), float).reshape(-1, width)
     parts = min(most_parts, 1 << max(0, total // part_rows).bit_length() - 1) if total > 2 * part_rows else 1
     weights = fit_router(sample, parts) if parts > 1 else np.zeros((width + 1, 1))
