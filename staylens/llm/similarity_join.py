@@ -10,7 +10,7 @@ connected groups, without comparing all pairs:
   the size of the symmetric difference.
 * **Size bands and pigeonholes.** Similar sets have similar sizes.  In a band
   of sizes the similarity allows at most ``t`` shingles of difference; with
-  more than ``t`` parts, two similar sets agree in at least one.  Each part of
+  more than ``t`` parts, two similar sets agree in all parts but ``t``.  Each part of
   a set in its own and the next band is one key, and ``blocks.combine`` tells
   which keys occur twice in the corpus.
 * **Verification.** Sets that share a key are compared exactly: first each
@@ -63,11 +63,9 @@ def shingle_sets(column: pa.Array, n: int) -> list[np.ndarray]:
     return sets
 
 
-def sketch_keys(shingles: np.ndarray, percent: int, edges: list[int]) -> np.ndarray:
-    """Keys of the non-empty sketch parts of one set, for its own and the next size band."""
+def sketch_keys(shingles: np.ndarray, percent: int, edges: list[int]) -> list[tuple[np.ndarray, int]]:
+    """For the size band of a set and the next one: keys of its filled sketch parts, and how many a similar set shares."""
     size = len(shingles)
-    if not size:
-        return np.empty(0, np.uint64)
     codes = np.concatenate([[np.uint64(0)], np.bitwise_xor.accumulate(mix(shingles * OTHER + MULTIPLIER))])
     own = int(np.searchsorted(edges, size, side="right")) - 1
     keys = []
@@ -82,8 +80,8 @@ def sketch_keys(shingles: np.ndarray, percent: int, edges: list[int]) -> np.ndar
         if full.sum() <= differ:  # too few shingles in parts: equality of empty parts must count as well
             full[:] = True
         at = np.flatnonzero(full).astype(np.uint64) + np.uint64(band << 32)
-        keys.append(mix((sums[full] ^ mix(at * MULTIPLIER)) * OTHER))
-    return np.concatenate(keys)
+        keys.append((mix((sums[full] ^ mix(at * MULTIPLIER)) * OTHER), int(full.sum()) - differ))
+    return keys
 
 
 def parity_bits(shingles: np.ndarray) -> np.ndarray:
@@ -112,8 +110,8 @@ def sketched(docs: DataFrame, text: str, n: int, percent: int, largest: int = 1
     edges = size_bands(percent, largest)
 
     def keys_of(batch: pa.RecordBatch):
-        found = [np.append(sketch_keys(s, percent, edges), set_key(set_name(s)))
-                 for s in shingle_sets(batch.column(text), n) if len(s)]
+        found = [k for s in shingle_sets(batch.column(text), n) if len(s)
+                 for k in (*(own for own, _ in sketch_keys(s, percent, edges)), [set_key(set_name(s))])]
         return bl.add_up(np.concatenate(found) if found else np.empty(0, np.uint64))
 
     def done(block: str, batch: pa.RecordBatch, keys: np.ndarray, found: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -123,8 +121,8 @@ def sketched(docs: DataFrame, text: str, n: int, percent: int, largest: int = 1
             names.append(set_name(s) if len(s) else None)
             own = keys[:0]
             if names[-1] not in seen and found[np.searchsorted(keys, set_key(names[-1]))] & 1:
-                own = sketch_keys(s, percent, edges)
-                own = own[found[np.searchsorted(keys, own)] > 3]
+                bands = [(k[found[np.searchsorted(keys, k)] > 3], least) for k, least in sketch_keys(s, percent, edges)]
+                own = np.concatenate([k for k, least in bands if len(k) >= least] or [own])
             seen.add(names[-1])
             shared.append(own.view(np.int64) if len(own) else None)
             shingles.append(s.view(np.int64) if len(own) else None)
