@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-COUNT_PATTERN = r"^[0-9]+$"
-DECIMAL_PATTERN = r"^[0-9]+(\.[0-9]+)?$"
+COUNT_PATTERN = r"\A[0-9]+\z"
+DECIMAL_PATTERN = r"\A[0-9]+(\.[0-9]+)?\z"
 # Numeric request fields in checking order, with their pattern and type.
 NUMERIC_FIELDS = (
     ("accommodates", COUNT_PATTERN, "int"),

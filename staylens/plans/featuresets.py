@@ -75,9 +75,7 @@ def feature_vector_assembly(spark: SparkSession, folder: str) -> DataFrame:
     """
     clean = clean_rows(raw_listings(spark, folder))
     stages = [fx.indexer(CATEGORICAL_FEATURES),
-              fx.OneHotEncoder(inputCols=[c + "_index" for c in CATEGORICAL_FEATURES],
-                               outputCols=[c + "_vec" for c in CATEGORICAL_FEATURES],
-                               dropLast=False, handleInvalid="error"),
+              fx.one_hot(CATEGORICAL_FEATURES),
               fx.assembler([*NUMERIC_FEATURES, *[c + "_vec" for c in CATEGORICAL_FEATURES]])]
     model = Pipeline(stages=stages).fit(clean)
     return model.transform(clean).select("price", vector_to_array("features").alias("features"))

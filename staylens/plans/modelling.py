@@ -191,7 +191,7 @@ def price_model_drift(spark: SparkSession, folder: str, cutoff: str | None = Non
     scrape date, so they count in the window of that date.
     """
     rows = complete_listing_rows(raw_listings(spark, folder)).withColumn(
-        "scraped", F.to_date("calendar_last_scraped", "yyyy-MM-dd"))
+        "scraped", F.try_to_date("calendar_last_scraped", "yyyy-MM-dd"))
     rows = rows.filter(F.col("scraped").isNotNull())
     if cutoff is None:
         day = rows.agg(F.percentile_approx(F.unix_date("scraped"), cutoff_share, 10000).alias("d")).first()["d"]
