@@ -58,10 +58,10 @@ def present(name: str, dtype: T.DataType | None = None) -> Column:
 
 def all_present(schema: T.StructType, names: Sequence[str]) -> Column:
     """True when every named column is present in the sense of ``present``."""
-    types = {f.name: f.dataType for f in schema.fields}
+    types = {f.name.lower(): f.dataType for f in schema.fields}
     cond = F.lit(True)
     for name in names:
-        cond = cond & present(name, types[name])
+        cond = cond & present(name, types[name.lower()])
     return cond
 
 

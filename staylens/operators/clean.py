@@ -4,8 +4,8 @@ filtering, deduplication and unions.
 The rare-value filter counts every key's values in one aggregation over
 grouping sets (a single scan, partially aggregated on the map side, so a hot
 value such as one country holding a third of the rows never reaches a single
-task).  The frequent values form a small table whose size is checked before
-it is shipped to the tasks as a filter.
+task).  The frequent values are written as a table, and rows are kept by
+semi-joins with it.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from staylens.functions.expressions import all_present, ascii_text, col
+from staylens.session import written
 
 NUMERIC = "numeric"
 NON_NUMERIC = "non_numeric"
@@ -70,48 +71,40 @@ def filter_below(df: DataFrame, name: str, limit) -> DataFrame:
     return df.filter(col(name) < F.lit(limit))
 
 
-def value_counts_long(df: DataFrame, keys: Sequence[str], value: str | None = None) -> DataFrame:
-    """Rows per value of each key, in one pass over grouping sets.
-
-    Returns ``key_column``, ``key_value`` (the value as text) and ``rows``.  With
-    ``value`` given, only rows where it is non-null are counted.  Rows whose key
-    is null are not counted for that key.  Keys are grouped with their own
-    types; only the aggregated keys are turned into text.
-    """
+def _key_counts(df: DataFrame, keys: Sequence[str], value: str | None = None) -> DataFrame:
+    """Rows per value of each key: columns ``k0``.. in the keys' own types, ``key`` (its number) and ``rows``."""
     names = [f"k{i}" for i in range(len(keys))]
     keyed = df.select(*[col(k).alias(names[i]) for i, k in enumerate(keys)],
                       *([col(value).alias("v")] if value else []))
     measure = F.count("v") if value else F.count(F.lit(1))
     grouped = (keyed.groupingSets([[c] for c in names], *names)
-               .agg(measure.alias("rows"), F.grouping_id(*names).alias("gid")))
+               .agg(measure.cast("long").alias("rows"), F.grouping_id(*names).alias("gid")))
     # grouping_id has one bit per key, the first key being the highest bit;
     # the key that is grouped on is the single zero bit.
     n = len(keys)
+    key = F.lit(None).cast("int")
+    for i in range(n):
+        key = F.when(F.col("gid") == ((1 << n) - 1) ^ (1 << (n - 1 - i)), F.lit(i)).otherwise(key)
+    return grouped.select(*names, key.alias("key"), "rows")
+
+
+def value_counts_long(df: DataFrame, keys: Sequence[str], value: str | None = None) -> DataFrame:
+    """Rows per value of each key, in one pass over grouping sets.
+
+    Returns ``key_column``, ``key_value`` (the value as text) and ``rows``.  With
+    ``value`` given, only rows where it is non-null are counted.  Rows whose key
+    is null are not counted for that key.  Keys are grouped with their own
+    types; only the aggregated keys are turned into text.
+    """
     key_column = F.lit(None).cast("string")
     key_value = F.lit(None).cast("string")
     for i, k in enumerate(keys):
-        mask = ((1 << n) - 1) ^ (1 << (n - 1 - i))
-        key_column = F.when(F.col("gid") == mask, F.lit(k)).otherwise(key_column)
-        key_value = F.when(F.col("gid") == mask, F.col(names[i]).cast("string")).otherwise(key_value)
-    out = grouped.select(key_column.alias("key_column"), key_value.alias("key_value"),
-                         F.col("rows").cast("long").alias("rows"))
+        key_column = F.when(F.col("key") == i, F.lit(k)).otherwise(key_column)
+        key_value = F.when(F.col("key") == i, F.col(f"k{i}").cast("string")).otherwise(key_value)
+    out = _key_counts(df, keys, value).select(key_column.alias("key_column"), key_value.alias("key_value"), "rows")
     return out.filter(F.col("key_value").isNotNull())
 
 
-def _typed(values: list[str], dtype: T.DataType) -> list:
-    """Key values read back from text into the column's own type."""
-    if isinstance(dtype, T.IntegralType):
-        return [int(v) for v in values]
-    if isinstance(dtype, (T.DoubleType, T.FloatType)):
-        return [float(v) for v in values]
-    if isinstance(dtype, T.DecimalType):
-        from decimal import Decimal
-        return [Decimal(v) for v in values]
-    if isinstance(dtype, T.BooleanType):
-        return [v == "true" for v in values]
-    return None
-
-
 def frequent_values(df: DataFrame, keys: Sequence[str], value: str | None = None,
                     min_count: int = 30) -> DataFrame:
     """Values of each key with at least ``min_count`` rows (a HAVING filter)."""
@@ -123,48 +116,21 @@ def join_counts(df: DataFrame, counts: DataFrame, key: str) -> DataFrame:
     return df.join(counts, on=key, how="inner")
 
 
-# Largest number of frequent values (over all keys) kept as literal sets in
-# the filter; beyond it the filter is a semi-join against the value table.
-MAX_LITERAL_VALUES = 100_000
-
-
-def drop_rare(df: DataFrame, keys: Sequence[str], value: str | None = None,
-              min_count: int = 30, max_literal_values: int = MAX_LITERAL_VALUES) -> DataFrame:
+def drop_rare(df: DataFrame, keys: Sequence[str], value: str | None = None, min_count: int = 30) -> DataFrame:
     """Keep a row only if its value in each key has at least ``min_count`` rows.
 
     All counts come from ``df`` once, before any row is dropped, so a kept value
     can end up with fewer than ``min_count`` surviving rows.  Text compares
-    exactly.
-
-    The frequent values are computed once, by one grouping-sets aggregation.
-    When there are at most ``max_literal_values`` of them (checked by fetching
-    at most one more than that), they become literal sets in a plain filter,
-    which runs inside the scan stage with no join.  Otherwise the table is
-    checkpointed and each key is a left-semi join against it; adaptive
-    execution still broadcasts it when its measured size allows.
+    exactly, 0.0 and -0.0 are one value, and a null key drops the row.
+
+    The frequent values are written to the shared folder in their own types, and
+    each key is one left-semi join with them; Spark picks the join by their size.
     """
-    frequent = frequent_values(df, keys, value, min_count)
-    rows = frequent.limit(max_literal_values + 1).collect()
-    if len(rows) <= max_literal_values:
-        allowed: dict[str, list[str]] = {k: [] for k in keys}
-        for r in rows:
-            allowed[r["key_column"]].append(r["key_value"])
-        types = {f.name: f.dataType for f in df.schema.fields}
-        cond = F.lit(True)
-        for k in keys:
-            # Compare in the column's own type, so no row is turned into text
-            # and Parquet can use the values; other types compare as text.
-            if isinstance(types[k], T.StringType):
-                cond = cond & col(k).isin(allowed[k])
-                continue
-            typed = _typed(allowed[k], types[k])
-            cond = cond & (col(k).isin(typed) if typed is not None else col(k).cast("string").isin(allowed[k]))
-        return df.filter(cond)
-    table = frequent.checkpoint(eager=True)
+    frequent = written(_key_counts(df, keys, value).filter(F.col("rows") >= min_count), "frequent_values")
     out = df
-    for k in keys:
-        part = table.filter(F.col("key_column") == k).select(F.col("key_value").alias("__allowed"))
-        out = out.join(part, col(k).cast("string") == F.col("__allowed"), "left_semi")
+    for i, k in enumerate(keys):
+        allowed = frequent.filter(F.col("key") == i).select(F.col(f"k{i}").alias("__allowed"))
+        out = out.join(allowed, col(k) == F.col("__allowed"), "left_semi")
     return out
 
 
@@ -178,17 +144,21 @@ def drop_duplicates(df: DataFrame) -> DataFrame:
     return df.dropDuplicates()
 
 
-def duplicate_rows(df: DataFrame) -> DataFrame:
+def duplicate_rows(df: DataFrame, chunk: int = 10_000) -> DataFrame:
     """Surplus copies: a row present k times appears k - 1 times.
 
-    Rows are counted in one aggregation, then each repeated row is emitted
-    count - 1 times by a generator, so no row set is compared with another.
+    Rows are counted in one aggregation.  A repeated row first becomes one row
+    per ``chunk`` copies; these are dealt over all tasks, and each task writes
+    out its chunks, so the copies of one row don't fall to one task.
     """
     cols = df.columns
-    counted = df.groupBy(*[col(c) for c in cols]).agg(F.count(F.lit(1)).alias("__copies"))
-    surplus = counted.filter(F.col("__copies") > 1)
-    return (surplus
-            .withColumn("__copy", F.explode(F.sequence(F.lit(2), F.col("__copies").cast("int"))))
+    surplus = (df.groupBy(*[col(c) for c in cols]).agg((F.count(F.lit(1)) - 1).alias("__copies"))
+               .filter(F.col("__copies") > 0))
+    chunks = (surplus.withColumn("__from", F.explode(F.sequence(F.lit(0).cast("long"), F.col("__copies") - 1,
+                                                                F.lit(chunk).cast("long"))))
+              .repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
+    size = F.least(F.lit(chunk).cast("long"), F.col("__copies") - F.col("__from")).cast("int")
+    return (chunks.withColumn("__copy", F.explode(F.sequence(F.lit(1), size)))
             .select(*[col(c) for c in cols]))
 
 

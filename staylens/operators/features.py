@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from staylens.functions.expressions import col, hash_prefix
 from staylens.operators.clean import value_counts_long
 from staylens.operators.ranking import global_rank
+from staylens.session import written
 
 
 @dataclass(frozen=True)
@@ -87,48 +88,24 @@ def assembler(cols: Sequence[str], output: str = "features") -> VectorAssembler:
     return VectorAssembler(inputCols=list(cols), outputCol=output, handleInvalid="keep")
 
 
-# Most category levels (over all columns) a model may turn into indicator
-# features; each level becomes a literal in the plan.
-MAX_LEVELS = 100_000
+def dummy_arrays(df: DataFrame, names: dict[str, str]) -> DataFrame:
+    """Add one 0/1 integer array per category column, named by ``names``.
 
-
-def dummy_levels(df: DataFrame, cols: Sequence[str], max_levels: int = MAX_LEVELS) -> dict[str, list[str]]:
-    """Each column's distinct non-null values in ascending code-point order.
-
-    The values come from one grouping-sets count; at most ``max_levels + 1``
-    rows are fetched, and more levels than ``max_levels`` is an error rather
-    than an unbounded transfer to the driver.
+    An array has one entry per level of the column in ``df``, in code-point
+    order, without the first level; a null value gives zeros.  Levels are joined
+    from a written table, so their number is bounded only by the arrays' length.
     """
-    rows = value_counts_long(df, cols).select("key_column", "key_value").limit(max_levels + 1).collect()
-    if len(rows) > max_levels:
-        raise ValueError(f"more than {max_levels} category levels in {list(cols)}")
-    levels: dict[str, list[str]] = {c: [] for c in cols}
-    for r in rows:
-        levels[r["key_column"]].append(r["key_value"])
-    return {c: sorted(v) for c, v in levels.items()}
-
-
-def dummy_column(name: str, level: str) -> Column:
-    """1.0 where the value equals ``level``; 0.0 otherwise, also for null."""
-    return F.when(col(name).cast("string") == F.lit(level), F.lit(1.0)).otherwise(F.lit(0.0))
-
-
-def dummy_features(levels: dict[str, list[str]], drop_first: bool = True) -> list[tuple[str, Column]]:
-    """(term, expression) per dummy: ``<column>_<level>``, without the first level."""
-    out = []
-    for name, values in levels.items():
-        for level in (values[1:] if drop_first else values):
-            out.append((f"{name}_{level}", dummy_column(name, level)))
-    return out
-
-
-def dummy_arrays(df: DataFrame, levels: dict[str, list[str]], names: dict[str, str]) -> DataFrame:
-    """Add one 0/1 integer array per column, one entry per level after the first."""
+    order = Window.partitionBy("key_column").orderBy("key_value")
+    levels = written(value_counts_long(df, list(names)).select(
+        "key_column", F.col("key_value").alias("__level"), (F.row_number().over(order) - 1).alias("__at")), "levels")
+    sizes = {r["key_column"]: r["count"] for r in levels.groupBy("key_column").count().collect()}
     out = df
-    for column, values in levels.items():
-        entries = [dummy_column(column, v).cast("int") for v in values[1:]]
-        arr = F.array(*entries) if entries else F.array().cast("array<int>")
-        out = out.withColumn(names[column], arr)
+    for column, name in names.items():
+        part = levels.filter(F.col("key_column") == column).select("__level", "__at")
+        entries = F.array_remove(F.sequence(F.lit(0), F.lit(max(sizes.get(column, 1) - 1, 0))), 0)
+        ones = F.transform(entries, lambda i: F.coalesce((i == F.col("__at")).cast("int"), F.lit(0)))
+        out = (out.join(part, col(column).cast("string") == F.col("__level"), "left")
+               .withColumn(name, ones).drop("__level", "__at"))
     return out
 
 
@@ -177,21 +154,38 @@ def random_split(df: DataFrame, weights: Sequence[float] = (0.8, 0.2), seed: int
     return parts
 
 
+def _bucket_of(counts: DataFrame, position: int) -> tuple[int, int]:
+    """The bucket that holds the row at ``position`` (from 1), and the rows in earlier buckets."""
+    before = 0
+    for bucket, rows in sorted((r["bucket"], r["rows"]) for r in counts.collect()):
+        if before + rows >= position:
+            return bucket, before
+        before += rows
+    return -1, before
+
+
 def exact_split(df: DataFrame, key: str, tiebreak: Sequence[str], seed: int = 100,
                 test_share: float = 0.2, name: str = "split") -> DataFrame:
     """Exactly ceil(test_share * n) 'test' rows, chosen by a seeded shuffle.
 
     Rows are ordered by the seeded MD5 prefix of the key, then ``tiebreak``,
-    nulls last, and the first ceil(test_share * n) are test rows.  Positions come from a
-    distributed sort (``global_rank``), never from a single-task window.
+    nulls last, and the first ceil(test_share * n) are test rows.  The prefix at
+    which the test rows end is found by counting rows per upper half of the
+    prefix, then per lower half within one upper half (at most 65,537 counts
+    each), so only rows with that very prefix are sorted.
     """
-    order = [hash_prefix(key, seed).asc_nulls_last()] + [col(c).asc_nulls_last() for c in tiebreak]
-    ranked = global_rank(df, order, name="__pos")
-    total = ranked.agg(F.count(F.lit(1)).alias("__n"))
-    cut = F.ceil(F.col("__n") * F.lit(test_share) - F.lit(1e-9))
-    return (ranked.crossJoin(F.broadcast(total))
-            .withColumn(name, F.when(F.col("__pos") <= cut, F.lit("test")).otherwise(F.lit("train")))
-            .drop("__pos", "__n"))
+    place = F.coalesce(hash_prefix(key, seed).cast("long"), F.lit(1 << 32))
+    upper = F.shiftright(place, 16)
+    rows = F.count(F.lit(1)).alias("rows")
+    per_upper = written(df.groupBy(upper.alias("bucket")).agg(rows), "split_counts")
+    wanted = test_rows_for(per_upper.agg(F.sum("rows")).first()[0] or 0, test_share)
+    half, before = _bucket_of(per_upper, wanted)
+    edge, within = _bucket_of(df.filter(upper == half).groupBy(place.alias("bucket")).agg(rows), wanted - before)
+    clear = df.filter(place != edge).withColumn(name, F.when(place < edge, F.lit("test")).otherwise(F.lit("train")))
+    ranked = global_rank(df.filter(place == edge), [col(c).asc_nulls_last() for c in tiebreak], name="__pos")
+    test = F.col("__pos") <= wanted - before - within
+    return clear.unionByName(ranked.withColumn(name, F.when(test, F.lit("test")).otherwise(F.lit("train")))
+                             .drop("__pos"))
 
 
 def test_rows_for(n: int, test_share: float) -> int:

@@ -85,7 +85,7 @@ def pearson_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     for r in sums:
         acc[r["k"]] = r["s"]
     n, sa, saa, sab = acc.reshape(4, p, p)
-    rows = []
+    rows, narrow = [], []
     for i, j in combinations(range(p), 2):
         count = n[i, j]
         r = None
@@ -94,10 +94,18 @@ def pearson_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
             sxx, syy = saa[i, j], saa[j, i]
             vx, vy = sxx - sx * sx / count, syy - sy * sy / count
             cov = sab[i, j] - sx * sy / count
-            # A constant side leaves only rounding in its variance.
-            if vx > 1e-10 * sxx and vy > 1e-10 * syy and vx > 0 and vy > 0:
+            if vx <= 1e-6 * sxx or vy <= 1e-6 * syy:
+                narrow.append((len(rows), f"v{i}", f"v{j}"))
+            else:
                 r = float(min(1.0, max(-1.0, cov / np.sqrt(vx * vy))))
         rows.append((cols[i], cols[j], int(count), r))
+    if narrow:
+        # Sides that are constant, or far from the column's mean for their spread:
+        # rounding hides their variance in these sums, so Spark centres each pair itself.
+        exact = vals.agg(*[_guarded_r(F.regr_sxy(y, x), F.regr_sxx(y, x), F.regr_syy(y, x)).alias(f"r{at}")
+                           for at, x, y in narrow]).first()
+        for at, _, _ in narrow:
+            rows[at] = (*rows[at][:3], exact[f"r{at}"])
     return spark.createDataFrame(rows, "x_column string, y_column string, pairs bigint, r double")
 
 
@@ -200,13 +208,13 @@ def spearman_matrix(df: DataFrame, cols: Sequence[str], partitions: int | None =
 def histogram(values: DataFrame, name: str, bins: int = 36) -> DataFrame:
     """Equal-width histogram with every bin, count and density.
 
-    ``values`` holds the values in column ``name`` (nulls are skipped).  The
+    ``values`` holds the values in column ``name`` (nulls and NaN are skipped).  The
     range and count come from a one-row aggregate that is joined to the
     values, so no figure goes through the driver; the grid of bins is built
     from that row with ``sequence``.
     """
     v = col(name).cast("double")
-    vals = values.select(v.alias("v")).filter(F.col("v").isNotNull())
+    vals = values.select(v.alias("v")).filter(F.col("v").isNotNull() & ~F.isnan("v"))
     stats = vals.agg(F.min("v").alias("lo"), F.max("v").alias("hi"), F.count(F.lit(1)).alias("n"))
     width = (F.col("hi") - F.col("lo")) / F.lit(float(bins))
     binned = (vals.crossJoin(F.broadcast(stats))

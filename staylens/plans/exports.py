@@ -77,4 +77,4 @@ def listing_csv_roundtrip(spark: SparkSession, folder: str, output: str | None =
     raw = raw_listings(spark, folder)
     path = (output or job_folder(spark, "listing_csv")) .rstrip("/") + "/raw_listings"
     csv.write_csv(raw, path, mode=mode)
-    return csv.read_csv_declared(spark, path, LISTING_SCHEMA)
+    return csv.read_csv_declared(spark, path, raw.schema)

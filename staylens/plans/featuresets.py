@@ -62,9 +62,8 @@ def one_hot_listing_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def dummy_coded_listings(spark: SparkSession, folder: str) -> DataFrame:
     """Clean rows with 0/1 dummy arrays; each column's first level is the baseline."""
     clean = clean_rows(raw_listings(spark, folder))
-    levels = fx.dummy_levels(clean, CATEGORICAL_FEATURES)
     names = {c: SHORT[c] + "_dummies" for c in CATEGORICAL_FEATURES}
-    return fx.dummy_arrays(clean, levels, names).select(*MODEL_COLUMNS, *names.values())
+    return fx.dummy_arrays(clean, names).select(*MODEL_COLUMNS, *names.values())
 
 
 def feature_vector_assembly(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,7 +20,7 @@ from staylens.operators import models
 from staylens.plans.exports import read_clean_export, write_clean_export
 from staylens.plans.listings import (CATEGORICAL_FEATURES, LABEL, NUMERIC_FEATURES,
                                      POPULATIONS_SQL, clean_rows, complete_listing_rows, modelling_rows)
-from staylens.session import job_folder
+from staylens.session import job_folder, written
 from staylens.sources.tables import raw_listings
 
 SPLIT_SEED = 42
@@ -153,7 +153,8 @@ def group_mean_baseline_metrics(spark: SparkSession, folder: str) -> DataFrame:
                          seed=SPLIT_SEED, train_share=TRAIN_SHARE)
     train = rows.filter(F.col("split") == "train")
     test = rows.filter(F.col("split") == "test")
-    means = train.groupBy("room_type").agg(F.avg(LABEL).alias("__group_mean"))
+    # Written first, so that Spark knows how small the means are when it joins them.
+    means = written(train.groupBy("room_type").agg(F.avg(LABEL).alias("__group_mean")), "group_means")
     overall = train.agg(F.avg(LABEL).alias("__all_mean"))
     scored = (test.join(means, "room_type", "left").crossJoin(F.broadcast(overall))
               .withColumn("prediction", F.coalesce("__group_mean", "__all_mean")))

@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job in this package is written for.  Adaptive execution lets
 # Spark turn a join against a small aggregated side into a broadcast join only
@@ -69,3 +69,14 @@ def job_folder(spark: SparkSession, job: str) -> str:
     """A new, unused folder for one run of ``job`` under the shared root."""
     root = checkpoint_root(spark)
     return f"{root}/staylens/{job}/{uuid.uuid4().hex}"
+
+
+def written(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` to a new folder under the shared root and read it back.
+
+    Later plans start from the files, and Spark knows their size when it picks
+    a join.
+    """
+    path = f"{job_folder(df.sparkSession, job)}/table"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

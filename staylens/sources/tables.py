@@ -85,8 +85,8 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def raw_listings(spark: SparkSession, folder: str) -> DataFrame:
-    """The raw listing export, with columns in export order."""
-    return read_table(spark, folder, "raw_listings").select(*LISTING_COLUMNS)
+    """The raw listing export, with the columns, order and letter case of its file."""
+    return read_table(spark, folder, "raw_listings")
 
 
 def city_exports(spark: SparkSession, folder: str) -> DataFrame:

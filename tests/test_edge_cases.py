@@ -138,8 +138,8 @@ def test_awkward_names(spark):
                                "`Property type` string, `a.b` double")
     assert clean.complete_rows(df).count() == 40
     assert clean.drop_rare(df, ["Property type", "a.b"], min_count=20).count() == 40
-    levels = fx.dummy_levels(df, ["Property type"])
-    assert levels == {"Property type": ["Bed & Breakfast", "Camper/RV"]}
+    coded = fx.dummy_arrays(df, {"Property type": "dummies"}).select("Property type", "dummies").distinct()
+    assert sorted(map(tuple, coded.collect())) == [("Bed & Breakfast", [0]), ("Camper/RV", [1])]
 
 
 def test_histogram_single_value(spark):
@@ -184,12 +184,54 @@ def test_spec_rejects_label_as_feature():
         fx.ModelSpec("price", ("weights",), (), weight="weights")
 
 
-def test_rare_values_join_path_matches_literal_path(spark):
-    rows = [("a", 1.0, 10)] * 29 + [("b", 1.0, 10)] * 29 + [("b", 9.5, 10)] + [("c", 1.0, 10)] * 30
-    df = spark.createDataFrame(rows, "a string, b double, price int")
-    literal = clean.drop_rare(df, ["a", "b"], min_count=30)
-    joined = clean.drop_rare(df, ["a", "b"], min_count=30, max_literal_values=1)
-    assert sorted(literal.collect()) == sorted(joined.collect())
+def test_rare_values_of_either_zero_are_one_value(spark):
+    df = spark.createDataFrame([(0.0,)] * 20 + [(-0.0,)] * 20 + [(1.0,)] * 20 + [(None,)] * 40, "a double")
+    assert clean.drop_rare(df, ["a"], min_count=30).count() == 40
+
+
+def test_dummy_arrays_of_nulls_and_single_levels(spark):
+    df = spark.createDataFrame([("b", "x"), ("a", "x"), ("c", None), (None, "x")], "k string, one string")
+    rows = fx.dummy_arrays(df, {"k": "ks", "one": "ones"}).select("k", "ks", "ones").collect()
+    assert {r["k"]: r["ks"] for r in rows} == {"a": [0, 0], "b": [1, 0], "c": [0, 1], None: [0, 0]}
+    assert all(r["ones"] == [] for r in rows)
+
+
+def test_surplus_copies_over_several_chunks(spark):
+    df = spark.createDataFrame([(1, None)] * 8 + [(2, "b")] * 2 + [(3, "c")], "k int, s string")
+    rows = sorted(r["k"] for r in clean.duplicate_rows(df, chunk=3).collect())
+    assert rows == [1] * 7 + [2]
+
+
+def test_exact_split_when_many_rows_share_a_key(spark):
+    df = spark.createDataFrame([(None, i) for i in range(60)] + [(7, i) for i in range(40)], "listing_id long, v int")
+    split = fx.exact_split(df, "listing_id", ["v"], test_share=0.2)
+    assert sorted(r["v"] for r in split.filter("split = 'test'").collect()) == list(range(20))
+    assert fx.exact_split(df.limit(0), "listing_id", ["v"]).count() == 0
+
+
+def test_pearson_far_from_the_column_mean(spark):
+    # x and y move together only in rows far from the mean of x; y is null elsewhere.
+    rows = [(1e9 + i, float(i), 5.0) for i in range(5)] + [(0.0, None, None)] * 50
+    df = spark.createDataFrame(rows, "x double, y double, c double")
+    r = {(x["x_column"], x["y_column"]): x["r"] for x in stats.pearson_matrix(df, ["x", "y", "c"]).collect()}
+    assert math.isclose(r["x", "y"], 1.0, abs_tol=1e-9)
+    assert r["x", "c"] is None and r["y", "c"] is None
+
+
+def test_histogram_skips_nan(spark):
+    df = spark.createDataFrame([(0.0,), (4.0,), (float("nan"),)], "v double")
+    assert [r["count"] for r in stats.histogram(df, "v", bins=2).orderBy("bin").collect()] == [1, 1]
+
+
+def test_reports_follow_the_columns_of_the_file(spark, tiny, scratch):
+    from staylens.plans import reports
+    raw = spark.read.parquet(f"{tiny}/raw_listings.parquet")
+    own = raw.select(F.lit(1).alias("Extra Column"), *[F.col(c).alias(c.title()) for c in reversed(raw.columns)])
+    own.write.parquet(f"{scratch}/raw_listings.parquet")
+    names = [r["column_name"] for r in reports.column_schema_report(spark, scratch).orderBy("position").collect()]
+    assert names == own.columns
+    nulls = reports.listing_profile_report(spark, scratch).filter("section = 'nulls'").select("column_name").collect()
+    assert {r[0] for r in nulls} == set(own.columns)
 
 
 def test_keyed_random_split_is_stable(spark):
