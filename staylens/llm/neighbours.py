@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,7 +26,8 @@ CHUNK_ROWS = 4096
 def nearest_rows(queries: np.ndarray, vectors: np.ndarray, k: int) -> np.ndarray:
     """Indexes of about the ``k`` nearest vectors of each query, in any order."""
     far = (vectors ** 2).sum(1) - 2 * queries @ vectors.T
-    return np.argpartition(far, min(k, len(vectors) - 1), axis=1)[:, :k]
+    # Copied, as a view would keep the indexes of all vectors in memory.
+    return np.argpartition(far, min(k, len(vectors) - 1), axis=1)[:, :k].copy()
 
 
 def balanced_parts(vectors: np.ndarray, graph: np.ndarray, parts: int, rounds: int = 12) -> np.ndarray:
@@ -61,7 +64,8 @@ def balanced_parts(vectors: np.ndarray, graph: np.ndarray, parts: int, rounds: i
 
 def fit_router(vectors: np.ndarray, parts: int, neighbours: int = 16, rounds: int = 150) -> np.ndarray:
     """Weights (dimensions + 1, parts) that score how likely a vector's neighbours are in each partition."""
-    graph = np.concatenate([nearest_rows(vectors[a:a + 1000], vectors, neighbours + 1) for a in range(0, len(vectors), 1000)])
+    # Small blocks: a block's distances to the whole sample are held at once.
+    graph = np.concatenate([nearest_rows(vectors[a:a + 100], vectors, neighbours + 1) for a in range(0, len(vectors), 100)])
     label = balanced_parts(vectors, graph, parts)
     target = np.zeros((len(vectors), parts))
     np.add.at(target, (np.arange(len(vectors))[:, None], label[graph]), 1 / graph.shape[1])
@@ -77,8 +81,11 @@ def fit_router(vectors: np.ndarray, parts: int, neighbours: int = 16, rounds: in
 
 
 def chances(scores: np.ndarray) -> np.ndarray:
-    scores = np.exp(scores - scores.max(1, keepdims=True))
-    return scores / scores.sum(1, keepdims=True)
+    """Softmax of each row, written over ``scores``."""
+    scores -= scores.max(1, keepdims=True)
+    np.exp(scores, out=scores)
+    scores /= scores.sum(1, keepdims=True)
+    return scores
 
 
 def usable(vector: str) -> Column:
@@ -102,10 +109,10 @@ def nearest(vectors: DataFrame, queries: Column, id_column: str = "vec_id", vect
     rows = vectors.filter(usable(vector)).select(F.col(id_column).alias("id"), F.col(vector).cast("array<double>").alias("v"),
                                                  F.coalesce(queries, F.lit(False)).alias("asks"))
     total = rows.count()
-    sample = rows.orderBy(F.xxhash64("id"), "id").limit(sample_rows).select("v").toPandas()["v"]
-    lengths = sample.map(len)
-    width = int(lengths.mode()[0]) if len(sample) else 1
-    sample = np.array(sample[lengths == width].tolist(), float).reshape(-1, width)
+    sample = rows.orderBy(F.xxhash64("id"), "id").limit(sample_rows).select("v").toArrow()["v"].combine_chunks()
+    lengths = pc.list_value_length(sample).to_numpy(zero_copy_only=False)
+    width = int(np.bincount(lengths).argmax()) if len(sample) else 1
+    sample = sample.filter(pa.array(lengths == width)).flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
     parts = min(most_parts, 1 << max(0, total // part_rows).bit_length() - 1) if total > 2 * part_rows else 1
     weights = fit_router(sample, parts) if parts > 1 else np.zeros((width + 1, 1))
     rows = rows.filter(F.size("v") == width)
