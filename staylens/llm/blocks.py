@@ -91,7 +91,7 @@ def combine(blocks: DataFrame, merge: Callable[[list[np.ndarray], list[np.ndarra
     """Merge equal keys of all blocks; returns ``columns``, block and its merged ``values``.
 
     ``merge`` gets the sorted keys and the counts that several blocks sent for
-    one part, and returns one array of bytes-like values for each.  ``route``
+    one part, by block id, and returns one array of bytes-like values for each.  ``route``
     says which keys must meet: equal results go to the same part.
     """
     total = blocks.agg(F.sum(F.length("keys"))).first()[0] or 0
@@ -111,6 +111,8 @@ def combine(blocks: DataFrame, merge: Callable[[list[np.ndarray], list[np.ndarra
                     names=["part", "block", "keys", "counts"])
 
     def met(table: pa.Table) -> pa.Table:
+        # Rows arrive in any order; a part that is computed again must give the same answer.
+        table = table.sort_by("block")
         keys = [np.frombuffer(x.as_py(), "<u8") for x in table.column("keys")]
         counts = [np.frombuffer(x.as_py(), "<u4") for x in table.column("counts")]
         values = merge(keys, counts)
@@ -157,7 +159,7 @@ def finish(blocks: DataFrame, values: DataFrame, keys_of: Callable[[pa.RecordBat
 
 
 def first_sender(keys: list[np.ndarray], counts: list[np.ndarray]) -> list[np.ndarray]:
-    """Merge rule: twice the corpus-wide count of a key, plus one for the first block that sent it."""
+    """Merge rule: twice the corpus-wide count of a key, plus one for the first block (by id) that has it."""
     every, sums = add_up(np.concatenate(keys), np.concatenate(counts))
     sent = np.zeros(len(every), bool)
     out = []

@@ -7,9 +7,10 @@ import itertools
 import random
 import re
 
+import numpy as np
 import pytest
 
-from staylens.llm import (benchmark_leaks, byte_model, chat, neighbours, pieces, repeated_passages, sharding,
+from staylens.llm import (benchmark_leaks, blocks, byte_model, chat, neighbours, pieces, repeated_passages, sharding,
                           similarity_join, toxicity, url_rules)
 
 WORDS = ["alpha", "beta", "gamma", "delta", "Épsilon", "zeta", "eta", "theta", "iota", "kappa", "日本", "mu"]
@@ -34,6 +35,16 @@ def words(text, pattern=r"[^\x20\x09-\x0D]+"):
     return re.findall(pattern, re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
 
 
+def test_first_block_of_a_key_does_not_depend_on_arrival(spark):
+    keys, counts = np.array([3, 8], "<u8").tobytes(), np.array([1, 1], "<u4").tobytes()
+    rows = [(name, keys, counts) for name in "abc"]
+    answers = []
+    for order in (rows, rows[::-1]):
+        table = spark.createDataFrame(order, "block string, keys binary, counts binary").coalesce(1)
+        answers.append({r.block: [bytes(v["data"]) for v in r["values"]] for r in blocks.combine(table, blocks.first_sender).collect()})
+    assert answers[0] == answers[1] and len(answers[0]) == 3
+
+
 def test_similar_documents_match_all_pairs(docs):
     rows = [(r.doc_id, r.text) for r in docs.collect()]
     sets = []
