@@ -64,7 +64,7 @@ def shingle_sets(column: pa.Array, n: int) -> list[np.ndarray]:
 
 
 def sketch_keys(shingles: np.ndarray, percent: int, edges: list[int]) -> list[tuple[np.ndarray, int]]:
-    """For the size band of a set and the next one: keys of its filled sketch parts, and how many a similar set shares."""
+    """For the size band of a set and the next one: keys of its filled sketch parts, and how many a similar set shares at least."""
     size = len(shingles)
     codes = np.concatenate([[np.uint64(0)], np.bitwise_xor.accumulate(mix(shingles * OTHER + MULTIPLIER))])
     own = int(np.searchsorted(edges, size, side="right")) - 1
@@ -77,10 +77,12 @@ def sketch_keys(shingles: np.ndarray, percent: int, edges: list[int]) -> list[tu
         bounds = np.concatenate([[0], bounds, [size]])
         sums = codes[bounds[1:]] ^ codes[bounds[:-1]]
         full = bounds[1:] > bounds[:-1]
+        # A similar set may have keys of its filled parts only, so empty parts don't raise the number that both share.
+        least = max(1, int(full.sum()) - differ)
         if full.sum() <= differ:  # too few shingles in parts: equality of empty parts must count as well
             full[:] = True
         at = np.flatnonzero(full).astype(np.uint64) + np.uint64(band << 32)
-        keys.append((mix((sums[full] ^ mix(at * MULTIPLIER)) * OTHER), int(full.sum()) - differ))
+        keys.append((mix((sums[full] ^ mix(at * MULTIPLIER)) * OTHER), least))
     return keys
 
 

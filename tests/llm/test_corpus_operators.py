@@ -62,6 +62,16 @@ def test_similar_documents_match_all_pairs(docs):
     assert sum(r.keep for r in found) == len(set(group))
 
 
+def test_similar_sets_share_enough_keys():
+    edges = similarity_join.size_bands(80, 1 << 10)
+    for seed in range(1000):
+        larger = np.sort(np.random.default_rng(seed).integers(0, 1 << 64, 5, dtype=np.uint64))
+        sides = [similarity_join.sketch_keys(s, 80, edges) for s in (larger, np.delete(larger, seed % 5))]
+        for own, other in (sides, sides[::-1]):
+            sent = np.concatenate([k for k, _ in other])
+            assert any(np.isin(k, sent).sum() >= least for k, least in own), seed
+
+
 def test_repeated_passages_match_window_counts(docs):
     length = 100
     rows = [(r.doc_id, (r.text or "").encode()) for r in docs.collect()]
