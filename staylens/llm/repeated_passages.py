@@ -16,6 +16,10 @@ two exchanges of packed keys (see ``blocks``):
    one sorted list of window digests each, and lists are merged by binary search
    to find windows that other blocks have as well.
 
+Where only passages of many words count, a third exchange compares the word runs
+inside repeated text: neighbouring strings may each repeat another document,
+without a longer string that does.
+
 No text but the remaining one is sorted, no key is sent twice by a block, and a
 passage that a third of all documents share is one entry per block.
 """
@@ -31,7 +35,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from staylens.llm import blocks as bl
-from staylens.llm.textbytes import MULTIPLIER, OTHER, eight_bytes, mix, text_bytes
+from staylens.llm.textbytes import BETWEEN_SPACES, MULTIPLIER, OTHER, eight_bytes, find_words, hash_ranges, mix, text_bytes
 from staylens.sources.tables import read_table
 
 # Sorting suffixes takes about 100 times the memory of the text.
@@ -209,23 +213,34 @@ def repeated_windows(data: np.ndarray, first: np.ndarray, last: np.ndarray, leng
     return source[order], again, fresh
 
 
-def covered(first: np.ndarray, last: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Maximal byte ranges under windows first..last (sorted by first)."""
-    if not len(first):
-        return first, last
-    end = np.maximum.accumulate(last + length)
-    opens = np.concatenate([[True], first[1:] > end[:-1]])
-    return first[opens], end[np.append(opens[1:], True)]
-
-
-def character_start(data: np.ndarray, at: np.ndarray, step: int) -> np.ndarray:
-    """Positions moved by ``step`` until none is inside a UTF-8 character."""
-    at = at.copy()
-    while True:
-        inside = (at < len(data)) & ((data[np.minimum(at, len(data) - 1)] & 0xC0) == 0x80)
-        if not inside.any():
-            return at
-        at[inside] += step
+def covered(start: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Maximal byte ranges under the ranges start..stop (sorted by start)."""
+    if not len(start):
+        return start, stop
+    end = np.maximum.accumulate(stop)
+    opens = np.concatenate([[True], start[1:] > end[:-1]])
+    return start[opens], end[np.append(opens[1:], True)]
+
+
+def word_runs(data: np.ndarray, offsets: np.ndarray, first: np.ndarray, last: np.ndarray, length: int,
+              n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(start, stop, digest) of every run of ``n`` words that holds no other windows than first..last."""
+    words = find_words(data, offsets, BETWEEN_SPACES)
+    if not len(first) or len(words.starts) < n:
+        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint64)
+    change = np.zeros(len(data) + 1, np.int32)
+    np.add.at(change, first, 1)
+    np.add.at(change, last + 1, -1)
+    before = np.concatenate([[0], np.cumsum(np.cumsum(change) > 0)])
+    start, stop = words.starts[:len(words.starts) - n + 1], words.ends[n - 1:]
+    windows = stop - start - length + 1
+    chosen = np.flatnonzero(before[start + np.maximum(windows, 0)] - before[start] == windows)
+    # All words but the last are hashed with the white space behind them.
+    spaced = hash_ranges(eight_bytes(data), words.starts[:-1], words.starts[1:])
+    digest = np.full(len(chosen), n, np.uint64)
+    for k in range(n - 1):
+        digest = mix((digest + spaced[chosen + k]) * OTHER)
+    return start[chosen], stop[chosen], mix((digest + words.hashes[chosen + n - 1]) * OTHER)
 
 
 def to_runs(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -242,16 +257,25 @@ def elsewhere(keys: list[np.ndarray], counts: list[np.ndarray]) -> list[np.ndarr
     return [(np.searchsorted(every, k, "right") - np.searchsorted(every, k) > 1).astype("u1") for k in keys]
 
 
-def cut_repeats(docs: DataFrame, text: str = "text", length: int = 400, whole_characters: bool = False) -> DataFrame:
+def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    for batch in batches:
+        for i in range(batch.num_rows):
+            yield {c: batch.column(c)[i].as_py() for c in batch.schema.names}
+
+
+def cut_repeats(docs: DataFrame, text: str = "text", length: int = 400, n_words: int = 0) -> DataFrame:
     """Add to every row of ``docs`` what remains of its text without repeated bytes.
 
     Added columns: ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept`` (binary,
-    as a cut may fall inside a character; with ``whole_characters`` a character that
-    is only partly repeated stays).  Every occurrence of a repeated string
-    of ``length`` bytes or more is removed, judged on the input texts.  A null
+    as a cut may fall inside a character).  Every occurrence of a repeated string
+    of ``length`` bytes or more is removed, judged on the input texts.  With
+    ``n_words``, every repeated run of at least so many whole words is removed
+    instead, whatever its length; words lie between ASCII white space.  A null
     text is empty; rows with equal texts repeat each other.  A task holds a few
     MB of text, or one text if that is longer.
     """
+    if n_words:  # the shortest such run has one-letter words
+        length = max(8, 2 * n_words - 1)
     columns = [F.col(c).alias(f"in_{i}") for i, c in enumerate(docs.columns)]
     source, column = docs.select(*columns), f"in_{docs.columns.index(text)}"
 
@@ -297,29 +321,49 @@ def cut_repeats(docs: DataFrame, text: str = "text", length: int = 400, whole_ch
              pa.array([asked.astype("<i4").tobytes()], pa.binary())],
             names=["block", "keys", "counts", "sure", "asked"])
 
+    def repeats(row: dict) -> tuple[np.ndarray, np.ndarray]:
+        """All repeated windows of a block, as runs first..last."""
+        keys = np.frombuffer(row["keys"], "<u8")
+        sure, last = np.frombuffer(row["sure"], "<i4").reshape(2, -1).astype(np.int64)
+        if len(keys):
+            found = bl.in_block_order(keys, row["values"], row["parts"], "u1").astype(bool)
+            asked = np.frombuffer(row["asked"], "<i4")
+            a, b = to_runs(np.sort(asked[found & (asked >= 0)]).astype(np.int64))
+            order = np.argsort(np.concatenate([sure, a]))
+            sure, last = np.concatenate([sure, a])[order], np.concatenate([last, b])[order]
+        return sure, last
+
     def remains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in batches:
-            for i in range(table.num_rows):
-                row = {c: table.column(c)[i].as_py() for c in ("rows", "keys", "sure", "asked", "values", "parts")}
-                keys = np.frombuffer(row["keys"], "<u8")
-                sure, last = np.frombuffer(row["sure"], "<i4").reshape(2, -1).astype(np.int64)
-                if len(keys):
-                    found = bl.in_block_order(keys, row["values"], row["parts"], "u1").astype(bool)
-                    asked = np.frombuffer(row["asked"], "<i4")
-                    a, b = to_runs(np.sort(asked[found & (asked >= 0)]).astype(np.int64))
-                    order = np.argsort(np.concatenate([sure, a]))
-                    sure, last = np.concatenate([sure, a])[order], np.concatenate([last, b])[order]
-                yield cut(bl.from_stream(row["rows"]), sure, last)
-
-    def cut(batch: pa.RecordBatch, first: np.ndarray, last: np.ndarray) -> pa.RecordBatch:
+        for row in rows_of(batches):
+            first, last = repeats(row)
+            yield cut(bl.from_stream(row["rows"]), first, last + length)
+
+    def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Per block: runs of words inside repeated text, and their digests."""
+        for row in rows_of(batches):
+            data, offsets = text_bytes(bl.from_stream(row["rows"]).column(column))
+            start, stop, digest = word_runs(data, offsets, *repeats(row), length, n_words)
+            keys, counts = bl.add_up(digest)
+            places = np.stack([start, stop, np.searchsorted(keys, digest)]).astype("<i4")
+            yield pa.record_batch([pa.array([row["block"]]), *(pa.array([x.tobytes()], pa.binary()) for x in (
+                keys.astype("<u8"), counts.astype("<u4"), places))], names=["block", "keys", "counts", "places"])
+
+    def without_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in rows_of(batches):
+            keys = np.frombuffer(row["keys"], "<u8")
+            start, stop, key = np.frombuffer(row["places"], "<i4").reshape(3, -1).astype(np.int64)
+            if len(keys):
+                again = bl.in_block_order(keys, row["values"], row["parts"], "<u8")[key] > 3
+                start, stop = start[again], stop[again]
+            yield cut(bl.from_stream(row["rows"]), start, stop)
+
+    def cut(batch: pa.RecordBatch, start: np.ndarray, stop: np.ndarray) -> pa.RecordBatch:
         data, offsets = text_bytes(batch.column(column))
         kept, removed, spans = [], [], []
-        at = np.searchsorted(first, offsets)
+        at = np.searchsorted(start, offsets)
         for d in range(batch.num_rows):
             own = slice(at[d], at[d + 1])
-            a, b = covered(first[own], last[own], length)
-            if whole_characters:
-                a, b = character_start(data, a, 1), character_start(data, b, -1)
+            a, b = covered(start[own], stop[own])
             cuts = np.concatenate([[offsets[d]], np.stack([a, b], 1).ravel(), [offsets[d + 1]]])
             kept.append(b"".join(data[x:y].tobytes() for x, y in zip(cuts[0::2], cuts[1::2])))
             removed.append(int((b - a).sum()))
@@ -335,8 +379,13 @@ def cut_repeats(docs: DataFrame, text: str = "text", length: int = 400, whole_ch
     answers = bl.combine(second, elsewhere)
     result = T.StructType(list(source.schema.fields) + list(T._parse_datatype_string(
         "n_bytes long, n_removed long, n_spans long, kept binary")))
-    cleaned = (packed.select("block", "rows").join(second.drop("counts"), "block").join(answers, "block", "left")
-               .mapInArrow(remains, result))
+    known = packed.select("block", "rows").join(second.drop("counts"), "block").join(answers, "block", "left")
+    if n_words:
+        third = bl.written(known.mapInArrow(passages, "block string, keys binary, counts binary, places binary"), "passage_words")
+        cleaned = (packed.select("block", "rows").join(third.drop("counts"), "block")
+                   .join(bl.combine(third, bl.first_sender), "block", "left").mapInArrow(without_passages, result))
+    else:
+        cleaned = known.mapInArrow(remains, result)
     return cleaned.select(*[F.col(f"in_{i}").alias(c) for i, c in enumerate(docs.columns)
                             if c not in ("n_bytes", "n_removed", "n_spans", "kept")],
                           "n_bytes", "n_removed", "n_spans", "kept")

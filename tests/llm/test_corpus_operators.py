@@ -9,7 +9,9 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+import corpus_pipeline
 from staylens.llm import (benchmark_leaks, blocks, byte_model, chat, neighbours, pieces, repeated_passages, sharding,
                           similarity_join, toxicity, url_rules)
 
@@ -93,6 +95,30 @@ def test_repeated_passages_match_window_counts(docs):
     assert sorted(got, key=str) == sorted(want, key=str)
 
 
+def test_repeated_passages_of_more_than_50_words_are_cut(spark, docs):
+    short = " ".join("abcdefghijklmnopqrstuvwxyzabcdefghijklmnopqrstuvwxyz"[:51])
+    long = passage(7, 60).split()
+    texts = [f"one {short} two", f"three {short}\n", f"x {passage(8, 50)} y", f"z {passage(8, 50)} v", "ha " * 70,
+             # The first text repeats the start of the second and the end of the third, 45 words each.
+             " ".join(long), " ".join([*long[:45], "other"]), " ".join(["other", *long[15:]])]
+    rows = [(100 + i, t) for i, t in enumerate(texts)]
+    table = docs.select("doc_id", "text").union(spark.createDataFrame(rows, "doc_id long, text string"))
+    rows = [(r.doc_id, r.text or "") for r in table.collect()]
+    seen, runs = {}, []
+    for _, text in rows:
+        at = [m.span() for m in re.finditer(r"[^\x20\x09-\x0D]+", text)]
+        runs.append([(a[0], b[1]) for a, b in zip(at, at[50:])])
+        for a, b in runs[-1]:
+            seen[text[a:b]] = seen.get(text[a:b], 0) + 1
+    want = []
+    for (name, text), own in zip(rows, runs):
+        gone = {p for a, b in own if seen[text[a:b]] > 1 for p in range(a, b)}
+        want.append((name, "".join(c for p, c in enumerate(text) if p not in gone)))
+    found = corpus_pipeline.cut_repeated_passages(spark, table.withColumn("n_chars", F.length("text").cast("long")), "")
+    got = {(r.doc_id, r.text or "") for r in found.collect()}
+    assert got == set(want) and (100, "one  two") in got and (102, texts[2]) in got and (105, texts[5]) in got
+
+
 def test_pieces_restore_every_text(docs):
     rows = pieces.decode(pieces.encode(docs)).collect()
     assert len(rows) == docs.count() and all(r.decoded == (r.text or "") for r in rows)
