@@ -168,3 +168,11 @@ def first_sender(keys: list[np.ndarray], counts: list[np.ndarray]) -> list[np.nd
         out.append((2 * sums[at].astype(np.uint64) + ~sent[at]).astype("<u8"))
         sent[at] = True
     return out
+
+
+def arrow_types(schema: str) -> dict[str, pa.DataType]:
+    """Arrow type of each column of a Spark schema string."""
+    from pyspark.sql import types as T
+    from pyspark.sql.pandas.types import to_arrow_type
+
+    return {f.name: to_arrow_type(f.dataType) for f in T._parse_datatype_string(schema)}
