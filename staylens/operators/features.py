@@ -172,8 +172,10 @@ def exact_split(df: DataFrame, key: str, tiebreak: Sequence[str], seed: int = 10
     nulls last, and the first ceil(test_share * n) are test rows.  The prefix at
     which the test rows end is found by counting rows per upper half of the
     prefix, then per lower half within one upper half (at most 65,537 counts
-    each), so only rows with that very prefix are sorted.
+    each), so only rows with that very prefix are sorted.  The input is written
+    first, as it's read for every count.
     """
+    df = written(df, "split_input")
     place = F.coalesce(hash_prefix(key, seed).cast("long"), F.lit(1 << 32))
     upper = F.shiftright(place, 16)
     rows = F.count(F.lit(1)).alias("rows")

@@ -12,18 +12,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame
 
 from staylens.operators.features import ModelSpec, assembler, indexer, one_hot
 
 # The project's main model: strength 0.3, L1 share 0.8, 10 iterations.
 ELASTIC_NET = {"regParam": 0.3, "elasticNetParam": 0.8, "maxIter": 10}
-# The boosted-tree search grid: rounds x learning rate x depth.
-BOOSTED_GRID = {"maxIter": [100, 200, 300], "stepSize": [0.01, 0.05, 0.1], "maxDepth": [4, 6, 8]}
 
 
 def feature_stages(spec: ModelSpec, output: str = "features") -> list:
@@ -98,53 +94,6 @@ def boosted_trees(train: DataFrame, spec: ModelSpec, iterations: int = 100, seed
     return fit_pipeline(train, spec, boosted(spec, iterations, seed, max_depth, step))
 
 
-def tune_boosted(train: DataFrame, spec: ModelSpec, grid: dict | None = None, folds: int = 3,
-                 seed: int = 42, parallelism: int = 4):
-    """Cross-validated search over boosted-tree settings.
-
-    Returns the refitted best ``PipelineModel`` and a list of
-    (settings, mean fold MSE).  The encoders are fitted once on the training
-    rows; folds then run the regressor only, ``parallelism`` fits at a time.
-    """
-    grid = grid or BOOSTED_GRID
-    spec.check(train)
-    prep = Pipeline(stages=feature_stages(spec)).fit(train)
-    prepared = prep.transform(train).select("features", spec.label).cache()
-    try:
-        gbt = boosted(spec, seed=seed)
-        builder = ParamGridBuilder()
-        for name, values in grid.items():
-            builder = builder.addGrid(gbt.getParam(name), values)
-        maps = builder.build()
-        evaluator = RegressionEvaluator(labelCol=spec.label, predictionCol="prediction", metricName="mse")
-        cv = CrossValidator(estimator=gbt, estimatorParamMaps=maps, evaluator=evaluator, numFolds=folds,
-                            seed=seed, parallelism=parallelism)
-        cv_model = cv.fit(prepared)
-        results = [({p.name: v for p, v in m.items()}, mse) for m, mse in zip(maps, cv_model.avgMetrics)]
-        best = PipelineModel(stages=[*prep.stages, cv_model.bestModel])
-        return best, results
-    finally:
-        prepared.unpersist()
-
-
-def voting_ensemble(train: DataFrame, spec: ModelSpec, members: Sequence) -> PipelineModel:
-    """Equal-weight average of several regressors' predictions, as one pipeline.
-
-    Each member writes its own prediction column; a SQL stage averages them
-    into ``prediction``.  The whole vote saves and loads as one model.
-    """
-    stages = feature_stages(spec)
-    names = []
-    for i, member in enumerate(members):
-        name = f"member_{i}"
-        stages.append(member.copy().setPredictionCol(name))
-        names.append(name)
-    mean = " + ".join(names)
-    stages.append(SQLTransformer(statement=f"SELECT *, ({mean}) / {len(names)} AS prediction FROM __THIS__"))
-    spec.check(train)
-    return Pipeline(stages=stages).fit(train)
-
-
 def save_model(model: PipelineModel, path: str, overwrite: bool = False) -> str:
     """Save a fitted pipeline; an existing folder is an error unless ``overwrite``."""
     writer = model.write()

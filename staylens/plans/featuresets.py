@@ -123,14 +123,14 @@ FROM clean
 def exact_size_split(spark: SparkSession, folder: str) -> DataFrame:
     """Clean rows with exactly ceil(0.2 n) test rows chosen by a seeded shuffle."""
     clean = clean_rows(raw_listings(spark, folder), extra=["listing_id"])
-    return fx.exact_split(clean, "listing_id", MODEL_COLUMNS, seed=SHUFFLE_SEED, test_share=TEST_SHARE)
+    return fx.exact_split(clean, "listing_id", [*MODEL_COLUMNS, "listing_id"], seed=SHUFFLE_SEED, test_share=TEST_SHARE)
 
 
 EXACT_SIZE_SPLIT_SQL = f"""
 WITH {POPULATIONS_SQL}, ordered AS (
   SELECT listing_id, {', '.join(MODEL_COLUMNS)},
          row_number() OVER (ORDER BY ('0x' || substr(md5('100:' || listing_id::VARCHAR), 1, 8))::BIGINT NULLS LAST,
-                            {', '.join(c + ' NULLS LAST' for c in MODEL_COLUMNS)}) AS pos,
+                            {', '.join(c + ' NULLS LAST' for c in [*MODEL_COLUMNS, 'listing_id'])}) AS pos,
          count(*) OVER () AS n
   FROM clean
 )

@@ -280,16 +280,3 @@ def test_small_inventory_operators(spark):
     counts = spark.createDataFrame([("a", 2)], "k string, n long")
     assert clean.join_counts(df, counts, "k").count() == 2
     assert clean.complete_on(df, ["k"]).count() == 3
-
-
-def test_tune_boosted_picks_lowest_error(spark):
-    from staylens.operators import models
-    rows = [(float(i % 7), float((i * 3) % 5), "a" if i % 2 else "b", float(2 * (i % 7) + (i % 2)))
-            for i in range(120)]
-    df = spark.createDataFrame(rows, "x double, z double, k string, y double")
-    spec = fx.ModelSpec("y", ("x", "z"), ("k",))
-    best, results = models.tune_boosted(df, spec, grid={"maxIter": [2, 5], "stepSize": [0.5], "maxDepth": [2]},
-                                        folds=2, parallelism=2)
-    assert len(results) == 2
-    lowest = min(results, key=lambda t: t[1])[0]
-    assert best.stages[-1].getMaxIter() == lowest["maxIter"]
