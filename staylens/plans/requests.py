@@ -77,3 +77,20 @@ def saved_model_request_scoring(spark: SparkSession, folder: str, model_path: st
     path = model_path or train_log_price_model(spark, folder)[0]
     model = models.load_model(path)
     return score_validated(model, request_validation_report(spark, folder))
+
+
+def replay_accuracy(requests: DataFrame, model: PipelineModel, true_price: str = "price") -> DataFrame:
+    """How far quotes are off, per country, for requests whose ``true_price`` is known.
+
+    Requests pass validation and the saved model as new ones do, and repeated
+    rows count each time.  Countries are those of the validated requests.
+    """
+    numbered = requests.select(*REQUEST_SCHEMA.fieldNames(), F.col(true_price).alias("true_price"))
+    # The validated row keeps the request number only, so the price travels in a struct with it.
+    checked = validated(numbered.withColumn("request_id", F.struct("request_id", "true_price")))
+    scored = score_validated(model, checked).withColumn("true_price", F.col("request_id.true_price"))
+    priced = F.col("status") == PRICED
+    off = F.abs(F.col("predicted_price") - F.col("true_price"))
+    return scored.groupBy("country").agg(
+        F.count(F.lit(1)).alias("requests"), F.count_if(~priced).alias("rejected"),
+        F.avg(F.when(priced, F.col("true_price"))).alias("mean_price"), F.avg("predicted_price").alias("mean_quote"), F.avg(off).alias("mae"))
