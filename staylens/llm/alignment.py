@@ -128,22 +128,27 @@ def align_tokens(ids_a: list[np.ndarray], ids_b: list[np.ndarray], length_a: np.
     return Aligned(a, b, np.cumsum(both_a) - both_a, np.cumsum(both_b) - both_b, owner[both_a])
 
 
-def group_texts(found: Aligned, n: int) -> list[str]:
+@lru_cache(maxsize=2)
+def printed_ids(size: int, last: str) -> list[str]:
+    """For every id its decimal digits with a comma, and with the mark ``last`` that ends the ids of a group."""
+    return [str(i) + mark for i in range(size) for mark in (",", last)]
+
+
+def group_texts(found: Aligned, n: int, size_a: int, size_b: int) -> list[str]:
     """The groups of each of ``n`` texts, such as ``1,2|7;5|8,9``: ids of the one, then of the other vocabulary."""
-    def marked(ids: np.ndarray, group: np.ndarray, end: str) -> list[str]:
-        last = np.append(group[1:] != group[:-1], True) if len(group) else group.astype(bool)
-        return [str(x) + (end if z else ",") for x, z in zip(ids.tolist(), last.tolist())]
+    def printed(ids: np.ndarray, group: np.ndarray) -> np.ndarray:
+        return 2 * ids + np.append(group[1:] != group[:-1], np.ones(min(len(group), 1), bool))
 
     groups = len(found.owner)
     before_b = starts_of(np.bincount(found.group_b, minlength=groups))[:-1]
     after_a = starts_of(np.bincount(found.group_a, minlength=groups))[1:]
-    parts = np.empty(len(found.a) + len(found.b), object)
-    parts[np.arange(len(found.a)) + before_b[found.group_a]] = marked(found.a, found.group_a, "|")
-    parts[np.arange(len(found.b)) + after_a[found.group_b]] = marked(found.b, found.group_b, ";")
+    parts = np.empty(len(found.a) + len(found.b), np.int64)
+    parts[np.arange(len(found.a)) + before_b[found.group_a]] = printed(found.a, found.group_a)
+    parts[np.arange(len(found.b)) + after_a[found.group_b]] = printed(found.b, found.group_b) + 2 * size_a
     sizes = np.bincount(found.owner[found.group_a], minlength=n) + np.bincount(found.owner[found.group_b], minlength=n)
     at = starts_of(sizes).tolist()
-    parts = parts.tolist()
-    return ["".join(parts[x:y])[:-1] for x, y in zip(at, at[1:])]
+    texts = [*printed_ids(size_a, "|"), *printed_ids(size_b, ";")]
+    return ["".join(map(texts.__getitem__, parts[x:y].tolist()))[:-1] for x, y in zip(at, at[1:])]
 
 
 def postings(place: np.ndarray, pairs: np.ndarray, times: np.ndarray, size_b: int, documents: int) -> Iterator[dict]:
@@ -225,7 +230,7 @@ def build_index(docs: DataFrame, byte_file: str | None = None, piece_file: str |
         both = np.bincount(found.group_a, minlength=groups) * np.bincount(found.group_b, minlength=groups)
         links = np.zeros(len(texts), np.int64)
         np.add.at(links, found.owner, both)
-        listed = group_texts(found, len(texts))
+        listed = group_texts(found, len(texts), len(side_a.text), len(side_b.text))
         figures = {"document": part.column(id_column), "n_a": [len(x) for x in ids_a], "n_b": [len(x) for x in ids_b],
                    "n_groups": np.bincount(found.owner, minlength=len(texts)), "n_links": links,
                    "groups": [g if keep_groups or not g else hashlib.sha256(g.encode()).hexdigest() for g in listed]}
