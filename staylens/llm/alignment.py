@@ -291,7 +291,8 @@ def scored(index: DataFrame, counts: DataFrame) -> DataFrame:
                          "n_best": best[used], "count_sum": total[used]})
 
     rows = (index.filter("a is not null").select("pack", "a", "b", "plane", "dense", "documents")
-            .join(counts.select("a", "b", F.col("documents").alias("total"), "best"), ["a", "b"]).drop("a", "b"))
+            # Pairs grow in number with the corpus, so they are never sent to every executor.
+            .join(counts.select("a", "b", F.col("documents").alias("total"), "best").hint("merge"), ["a", "b"]).drop("a", "b"))
     sums = rows.groupBy("pack").applyInArrow(hand_over, "pack string, place int, n_best long, count_sum long")
     return (index.filter("place is not null").select("pack", "place", "document", *FIGURES, "groups")
             .join(sums, ["pack", "place"], "left").drop("pack", "place").fillna(0, ["n_best", "count_sum"]))
