@@ -67,25 +67,28 @@ def _append(df: DataFrame, paths: StreamPaths, name: str, available_now: bool =
     return writer.start()
 
 
-def deduplicated_requests(stream: DataFrame) -> DataFrame:
-    """Drop whole-row repeats across batches, with state bounded by a watermark."""
+def deduplicated_requests(stream: DataFrame, lateness: str = REQUEST_LATENESS) -> DataFrame:
+    """Drop whole-row repeats across batches, with state bounded by a watermark.
+
+    A request that arrives more than ``lateness`` after a newer one is dropped.
+    """
     cols = REQUEST_SCHEMA.fieldNames()
-    return stream.select(*cols).withWatermark("requested_at", REQUEST_LATENESS).dropDuplicates(cols)
+    return stream.select(*cols).withWatermark("requested_at", lateness).dropDuplicates(cols)
 
 
 def validate_requests(spark: SparkSession, paths: StreamPaths, files_per_batch: int | None = None,
-                      available_now: bool = True) -> StreamingQuery:
+                      available_now: bool = True, lateness: str = REQUEST_LATENESS) -> StreamingQuery:
     """Validate arriving requests, each distinct request row once, into a Parquet sink."""
     stream = read_stream(spark, paths.source, REQUEST_SCHEMA, files_per_batch)
-    return _append(validated(deduplicated_requests(stream)), paths, "validate_requests", available_now)
+    return _append(validated(deduplicated_requests(stream, lateness)), paths, "validate_requests", available_now)
 
 
 def score_requests(spark: SparkSession, paths: StreamPaths, model_path: str, files_per_batch: int | None = None,
-                   available_now: bool = True) -> StreamingQuery:
+                   available_now: bool = True, lateness: str = REQUEST_LATENESS) -> StreamingQuery:
     """Price arriving requests with a saved log-price model loaded once."""
     model = PipelineModel.load(model_path)
     stream = read_stream(spark, paths.source, REQUEST_SCHEMA, files_per_batch)
-    scored = score_validated(model, validated(deduplicated_requests(stream)))
+    scored = score_validated(model, validated(deduplicated_requests(stream, lateness)))
     return _append(scored, paths, "score_requests", available_now)
 
 
