@@ -38,7 +38,17 @@ def written(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new folder in the shared location and read it back."""
     folder = f"{job_folder(df.sparkSession, name)}/table"
     df.write.option("compression", "zstd").parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+    table = df.sparkSession.read.schema(df.schema).parquet(folder)
+    table.written_to = folder
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete tables that ``written`` made, once everything that reads them is written itself."""
+    for table in tables:
+        spark = table.sparkSession
+        path = spark._jvm.org.apache.hadoop.fs.Path(table.written_to)
+        path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
 
 
 def to_stream(batch: pa.RecordBatch) -> bytes:

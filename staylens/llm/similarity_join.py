@@ -13,10 +13,11 @@ connected groups, without comparing all pairs:
   more than ``t`` parts, two similar sets agree in all parts but ``t``.  Each part of
   a set in its own and the next band is one key, and ``blocks.combine`` tells
   which keys occur twice in the corpus.
-* **Verification.** Sets that share a key are compared exactly: first each
-  with the first set of that key, then, where a key still joins different
-  groups, all sets of different groups.  A pair whose sets are already in one
-  group can't change the result and isn't compared.
+* **Verification.** Sets that share a key are compared: first each with the
+  first set of that key, then, where a key still joins different groups, all sets
+  of different groups, in tiles of bit sketches inside tasks.  Only pairs that
+  the sketches allow become rows, and these are verified exactly.  A pair whose
+  sets are already in one group can't change the result and isn't compared.
 
 Equal sets are one node throughout, so copies are never expanded into pairs.
 """
@@ -37,6 +38,11 @@ from staylens.llm.textbytes import (BETWEEN_SPACES, LOWER, MULTIPLIER, OTHER, fi
                                     text_bytes)
 from staylens.sources.tables import read_table
 
+# Sets of one key that are compared in memory at a time, pairs among them per step, and rows per task.
+TILE = 1024
+PAIRS_AT_ONCE = 1 << 16
+ROWS_PER_TASK = 20_000
+
 
 def size_bands(percent: int, largest: int) -> list[int]:
     """Band edges: sets that can reach ``percent`` are in the same or in neighbouring bands."""
@@ -86,6 +92,16 @@ def sketch_keys(shingles: np.ndarray, percent: int, edges: list[int]) -> list[tu
     return keys
 
 
+def rarest(keys: np.ndarray, counts: np.ndarray, least: int) -> np.ndarray:
+    """The keys that occur twice in the corpus, without the ``least - 1`` most frequent.
+
+    Sets that share ``least`` keys still share the rarest of these: all others come
+    after it in the common order by count and key.
+    """
+    keys, counts = keys[counts > 1], counts[counts > 1]
+    return keys[np.lexsort((keys, counts))][:max(0, len(keys) - least + 1)]
+
+
 def parity_bits(shingles: np.ndarray) -> np.ndarray:
     """A 2,048-bit sketch: each shingle flips one bit, so two sketches differ in no more bits than their sets."""
     flips = np.bincount((shingles >> np.uint64(53)).astype(np.int64), minlength=2048) & 1
@@ -103,9 +119,11 @@ def set_key(name: bytes) -> np.uint64:
     return mix(np.frombuffer(name, "<u8")[:1] + MULTIPLIER)[0]
 
 
-def sketched(docs: DataFrame, text: str, n: int, percent: int, largest: int = 1 << 40) -> DataFrame:
+def sketched(docs: DataFrame, text: str, n: int, percent: int, largest: int = 1 << 40) -> tuple[DataFrame, DataFrame]:
     """``docs`` with size and name of each shingle set; with its keys and shingles where a key occurs twice.
 
+    Returns the written blocks that the result is read from, and the result.
+
     ``row`` numbers the rows of the result.  Of all rows with equal sets only one
     carries keys and shingles: the first in the block that is first to send the set.
     """
@@ -123,8 +141,8 @@ def sketched(docs: DataFrame, text: str, n: int, percent: int, largest: int = 1
             names.append(set_name(s) if len(s) else None)
             own = keys[:0]
             if names[-1] not in seen and found[np.searchsorted(keys, set_key(names[-1]))] & 1:
-                bands = [(k[found[np.searchsorted(keys, k)] > 3], least) for k, least in sketch_keys(s, percent, edges)]
-                own = np.concatenate([k for k, least in bands if len(k) >= least] or [own])
+                own = np.concatenate([rarest(k, found[np.searchsorted(keys, k)] >> np.uint64(1), least)
+                                      for k, least in sketch_keys(s, percent, edges)])
             seen.add(names[-1])
             shared.append(own.view(np.int64) if len(own) else None)
             shingles.append(s.view(np.int64) if len(own) else None)
@@ -140,26 +158,85 @@ def sketched(docs: DataFrame, text: str, n: int, percent: int, largest: int = 1
     schema = T.StructType([T.StructField(f"in_{i}", f.dataType) for i, f in enumerate(docs.schema)]
                           + list(T._parse_datatype_string("row long, n_shingles long, set binary, "
                                                           "shared array<long>, shingles array<long>, bits array<long>")))
-    return bl.finish(packed, bl.combine(packed, bl.first_sender), keys_of, done, schema, "<u8")
+    return packed, bl.finish(packed, bl.combine(packed, bl.first_sender), keys_of, done, schema, "<u8")
 
 
-def linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) of set names whose sets reach ``percent`` similarity."""
-    def side(name: str, *columns: str) -> DataFrame:
-        return sets.select(F.col("set").alias(name), *[F.col(c).alias(f"{name}_{c}") for c in columns])
+def side(sets: DataFrame, name: str, *columns: str) -> DataFrame:
+    return sets.select(F.col("set").alias(name), *[F.col(c).alias(f"{name}_{c}") for c in columns])
 
+
+def sketched_near(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) of set names whose sizes and bit sketches allow ``percent`` similarity."""
     size = F.col("a_n_shingles") + F.col("b_n_shingles")
     apart = F.aggregate(F.zip_with("a_bits", "b_bits", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0),
                         lambda total, x: total + x)
-    near = (pairs.join(side("a", "n_shingles", "bits"), "a").join(side("b", "n_shingles", "bits"), "b")
+    return (pairs.join(side(sets, "a", "n_shingles", "bits"), "a").join(side(sets, "b", "n_shingles", "bits"), "b")
             .filter(100 * F.least("a_n_shingles", "b_n_shingles") >= percent * F.greatest("a_n_shingles", "b_n_shingles"))
             .filter((100 + percent) * apart <= (100 - percent) * size).select("a", "b"))
+
+
+def linked(near: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) of set names whose sets reach ``percent`` similarity."""
     both = F.size(F.array_intersect("a_shingles", "b_shingles"))
     size = F.size("a_shingles") + F.size("b_shingles")
-    return (near.join(side("a", "shingles"), "a").join(side("b", "shingles"), "b")
+    return (near.join(side(sets, "a", "shingles"), "a").join(side(sets, "b", "shingles"), "b")
             .filter(100 * both >= percent * (size - both)).select("a", "b"))
 
 
+def pairs_in_runs(run: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Positions of all pairs within runs of equal values, ``PAIRS_AT_ONCE`` or a little more at a time."""
+    after = np.searchsorted(run, run, side="right") - np.arange(len(run)) - 1
+    before = np.concatenate([[0], np.cumsum(after)])
+    at = 0
+    while at < len(run):
+        end = max(at + 1, int(np.searchsorted(before, before[at] + PAIRS_AT_ONCE)))
+        left = np.repeat(np.arange(at, min(end, len(run))), after[at:end])
+        yield left, left + 1 + np.arange(len(left)) - (before[left] - before[at])
+        at = end
+
+
+def tiled_near(placed: DataFrame, sets: DataFrame, percent: int, every: bool) -> DataFrame:
+    """Pairs (a, b) of different groups under one key whose sizes and bit sketches allow ``percent`` similarity.
+
+    ``placed`` has a row (key, set, root) for each set under a key.  The sets of
+    a key are dealt into tiles of about ``TILE`` sets, and tasks compare two tiles
+    at a time in memory, so only near pairs become rows.  Without ``every`` a
+    set gets one partner per task, which suffices to join most groups.
+    """
+    sizes = placed.groupBy("key").agg(F.ceil(F.count("*") / TILE).cast("int").alias("tiles"))
+    tile = F.pmod(F.xxhash64("set"), F.col("tiles")).cast("int")
+    rows = (placed.join(sizes, "key").withColumn("tile", tile)
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+            .select("set", "root", "tile", F.xxhash64("key", F.least("tile", "other"), F.greatest("tile", "other"))
+                    .alias("run"), (F.col("tile") == F.col("other")).alias("alone")))
+    tasks = placed.count() // ROWS_PER_TASK + 1
+
+    def compare(table: pa.Table) -> pa.Table:
+        table = table.sort_by([("run", "ascending"), ("set", "ascending")]).combine_chunks()
+        run, tile, size = (table.column(c).to_numpy() for c in ("run", "tile", "n_shingles"))
+        alone = table.column("alone").to_numpy(zero_copy_only=False)
+        root = table.column("root").combine_chunks().dictionary_encode().indices.to_numpy()
+        names = table.column("set").combine_chunks().dictionary_encode()
+        name = names.indices.to_numpy()
+        bits = table.column("bits").combine_chunks().flatten().to_numpy().reshape(len(run), -1)
+        found = [np.empty((0, 2), np.int64)]
+        for a, b in pairs_in_runs(run):
+            fits = (root[a] != root[b]) & (alone[a] | (tile[a] != tile[b]))
+            fits &= 100 * np.minimum(size[a], size[b]) >= percent * np.maximum(size[a], size[b])
+            a, b = a[fits], b[fits]
+            apart = np.bitwise_count(bits[a] ^ bits[b]).sum(axis=1, dtype=np.int64)
+            near = (100 + percent) * apart <= (100 - percent) * (size[a] + size[b])
+            pairs = np.stack([name[a[near]], name[b[near]]], axis=1).astype(np.int64)
+            found.append(pairs if every else pairs[np.unique(pairs[:, 1], return_index=True)[1]])
+        pairs = np.unique(np.concatenate(found), axis=0)
+        if not every:
+            pairs = pairs[np.unique(pairs[:, 1], return_index=True)[1]]
+        return pa.table({"a": names.dictionary.take(pa.array(pairs[:, 0])), "b": names.dictionary.take(pa.array(pairs[:, 1]))})
+
+    return (rows.join(sets.select("set", "n_shingles", "bits"), "set")
+            .groupBy(F.pmod("run", F.lit(tasks)).alias("task")).applyInArrow(compare, "a binary, b binary").distinct())
+
+
 def components(links: DataFrame) -> DataFrame:
     """(node, root) for every node of ``links`` (a, b): equal roots for connected nodes.
 
@@ -194,17 +271,20 @@ def near_groups(table: DataFrame, percent: int) -> DataFrame:
                                        F.max("set").alias("high")).filter("low != high")
     members = bl.written(members.distinct().join(first.select("key", "a.set").toDF("key", "a"), "key"), "near_members")
     pairs = members.filter("a != set").select("a", F.col("set").alias("b")).distinct()
-    links = bl.written(linked(pairs, sets, percent), "near_links")
+    links = bl.written(linked(sketched_near(pairs, sets, percent), sets, percent), "near_links")
     roots = components(links)
-    # Keys that still join different groups: compare all sets of different groups.
-    placed = members.join(roots.withColumnRenamed("node", "set"), "set", "left").select(
-        "key", "set", F.coalesce("root", "set").alias("root"))
-    mixed = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low != high")
-    placed = bl.written(placed.join(mixed.select("key"), "key"), "near_unsettled")
-    other = placed.select("key", F.col("set").alias("b"), F.col("root").alias("other"))
-    pairs = placed.withColumnRenamed("set", "a").join(other, "key").filter("root < other").select("a", "b").distinct()
-    more = bl.written(linked(pairs, sets, percent), "near_links")
-    return roots if more.isEmpty() else components(links.union(more))
+    # Keys that still join different groups: first one partner for each set, then all that are left.
+    for every in (False, True):
+        placed = members.join(roots.withColumnRenamed("node", "set"), "set", "left").select(
+            "key", "set", F.coalesce("root", "set").alias("root"))
+        mixed = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low != high")
+        placed = bl.written(placed.join(mixed.select("key"), "key"), "near_unsettled")
+        near = bl.written(tiled_near(placed, sets, percent, every), "near_pairs")
+        more = bl.written(linked(near, sets, percent), "near_links")
+        if not more.isEmpty():
+            links = links.union(more)
+            roots = components(links)
+    return roots
 
 
 def similar_documents(docs: DataFrame, id_column: str = "doc_id", text: str = "text", n: int = 4,
@@ -220,10 +300,11 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text: str = "t
     columns = docs.columns if carry else [id_column]
     source = docs if carry else docs.select(id_column, text)
     at = {c: f"in_{i}" for i, c in enumerate(source.columns)}
-    table = sketched(source, text, n, percent)
+    packed, table = sketched(source, text, n, percent)
     wanted = [F.col(at[c]) for c in columns]
     table = bl.written(table.select(*wanted, "row", "n_shingles", "set", "shared", "shingles", "bits"),
                        "similarity_rows")
+    bl.discard(packed)
     key = at[id_column]
     roots = near_groups(table, percent).withColumnRenamed("node", "set")
     # Sets that occur in several blocks or rows, and sets linked with others.

@@ -208,3 +208,23 @@ def test_empty_tables(spark, docs):
     assert neighbours.nearest(vectors, vectors.vec_id > 0).isEmpty()
     labels = spark.createDataFrame([], "doc_id long, toxic int")
     assert toxicity.tag_toxic(docs, toxicity.learn(docs, labels)).filter("score > 0.3").isEmpty()
+
+
+def test_variants_of_one_text_are_compared_in_tiles(spark, monkeypatch):
+    """Variants that share many sketch parts, most of them too different to link, in more than one tile a key."""
+    monkeypatch.setattr(similarity_join, "TILE", 16)
+    draw, base = random.Random(8), passage(7, 150).split()
+    texts = []
+    for _ in range(120):
+        changed = list(draw.choice(texts).split() if texts and draw.random() < 0.3 else base)
+        for at in draw.sample(range(150), draw.choice([1, 3, 5, 8])):
+            changed[at] = f"new{draw.randrange(10 ** 6)}"
+        texts.append(" ".join(changed))
+    sets = [{tuple(w[i:i + 4]) for i in range(147)} for w in map(str.split, texts)]
+    group = list(range(len(texts)))
+    for a, b in itertools.combinations(range(len(texts)), 2):
+        if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+            group = [min(group[a], group[b]) if g in (group[a], group[b]) else g for g in group]
+    assert 3 < len(set(group)) < 110
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in similarity_join.similar_documents(table).collect()} == dict(enumerate(group))
