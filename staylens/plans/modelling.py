@@ -104,16 +104,23 @@ def coefficient_table(spark: SparkSession, model: PipelineModel, spec: fx.ModelS
     return spark.createDataFrame(rows, "term string, coefficient double")
 
 
+def log_price_rows(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Training and test rows of the log-price model.
+
+    These are modelling rows with a positive price (the log of 0 or a negative
+    price is undefined).
+    """
+    rows = modelling_rows(raw_listings(spark, folder), extra=["listing_id"])
+    return _split(rows.filter(F.col(LABEL) > 0).withColumn("log_price", log_value(LABEL)))
+
+
 def train_log_price_model(spark: SparkSession, folder: str) -> tuple[str, DataFrame]:
     """Fit the log-price model, save it, and return its folder and report.
 
-    Rows: modelling rows with a positive price (the log of 0 or a negative
-    price is undefined).  The saved pipeline ends by returning
-    ``predicted_price`` = exp(prediction), in currency units.
+    The saved pipeline ends by returning ``predicted_price`` = exp(prediction),
+    in currency units.
     """
-    rows = modelling_rows(raw_listings(spark, folder), extra=["listing_id"])
-    rows = rows.filter(F.col(LABEL) > 0).withColumn("log_price", log_value(LABEL))
-    train, test = _split(rows)
+    train, test = log_price_rows(spark, folder)
     model = models.log_target_fit(train, LOG_SPEC, "log_price", kind="log")
     path = models.save_model(model, job_folder(spark, "log_price_model") + "/model")
     report = evaluate.split_report(train, model.transform(test), "log_price")
