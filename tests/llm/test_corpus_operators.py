@@ -228,3 +228,29 @@ def test_variants_of_one_text_are_compared_in_tiles(spark, monkeypatch):
     assert 3 < len(set(group)) < 110
     table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     assert {r.doc_id: r.component_id for r in similarity_join.similar_documents(table).collect()} == dict(enumerate(group))
+
+
+def test_stages_keep_columns_named_like_their_own(spark, tiny):
+    names = ["score", "toxic_spans", "keep", "component_id", "n_shingles", "row", "set", "n_removed", "kept", "items", "n_hit"]
+    shared = passage(31, 70)
+    texts = [passage(32, 60), passage(32, 60), shared + " " + passage(33, 80), passage(34, 80) + " " + shared, None, ""]
+    table = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    for i, name in enumerate(names):
+        table = table.withColumn(name, F.concat_ws("-", F.lit(name), "doc_id"))
+    kept = {"near_copies": 5, "repeated_passages": 6, "benchmark_leaks": 6}
+    for name, stage in corpus_pipeline.STAGES[1:4]:
+        found = stage(spark, table, tiny)
+        assert found.columns == table.columns
+        rows = found.collect()
+        assert len(rows) == kept[name], name
+        assert all(r[c] == f"{c}-{r.doc_id}" for r in rows for c in names), name
+
+
+def test_pipeline_runs_over_all_stages(spark, tiny):
+    """Toxic documents, copies and benchmark passages go; every text left is the text of its pieces."""
+    before = spark.read.parquet(f"{tiny}/documents.parquet")
+    after = corpus_pipeline.run(spark, tiny)
+    assert after.columns == [*before.columns, "pieces"]
+    assert 0 < after.count() < before.count()
+    assert after.filter("length(text) > 0").groupBy("text").count().filter("count > 1").isEmpty()
+    assert pieces.decode(after).filter("coalesce(text, '') != decoded").isEmpty()
