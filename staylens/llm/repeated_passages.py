@@ -318,8 +318,8 @@ def cut_repeats(docs: DataFrame, text: str = "text", length: int = 400, n_words:
         yield pa.record_batch(
             [pa.array([block]), pa.array([digests.tobytes()], pa.binary()), pa.array([np.ones(len(digests), "<u4").tobytes()], pa.binary()),
              pa.array([np.stack([sure, sure_last]).astype("<i4").tobytes()], pa.binary()),
-             pa.array([asked.astype("<i4").tobytes()], pa.binary())],
-            names=["block", "keys", "counts", "sure", "asked"])
+             pa.array([asked.astype("<i4").tobytes()], pa.binary()), pa.array([bl.to_stream(batch)], pa.binary())],
+            names=["block", "keys", "counts", "sure", "asked", "rows"])
 
     def repeats(row: dict) -> tuple[np.ndarray, np.ndarray]:
         """All repeated windows of a block, as runs first..last."""
@@ -374,15 +374,16 @@ def cut_repeats(docs: DataFrame, text: str = "text", length: int = 400, n_words:
             names=[*batch.schema.names, "n_bytes", "n_removed", "n_spans", "kept"])
 
     packed = bl.pack(source, column, keys_of, "passage_blocks", BLOCK_BYTES)
-    schema = "block string, keys binary, counts binary, sure binary, asked binary"
+    schema = "block string, keys binary, counts binary, sure binary, asked binary, rows binary"
     second = bl.written(bl.finish(packed, bl.combine(packed, bl.first_sender), keys_of, edges, schema, "<u8"), "passage_edges")
+    bl.discard(packed)
     answers = bl.combine(second, elsewhere)
     result = T.StructType(list(source.schema.fields) + list(T._parse_datatype_string(
         "n_bytes long, n_removed long, n_spans long, kept binary")))
-    known = packed.select("block", "rows").join(second.drop("counts"), "block").join(answers, "block", "left")
+    known = second.drop("counts").join(answers, "block", "left")
     if n_words:
         third = bl.written(known.mapInArrow(passages, "block string, keys binary, counts binary, places binary"), "passage_words")
-        cleaned = (packed.select("block", "rows").join(third.drop("counts"), "block")
+        cleaned = (second.select("block", "rows").join(third.drop("counts"), "block")
                    .join(bl.combine(third, bl.first_sender), "block", "left").mapInArrow(without_passages, result))
     else:
         cleaned = known.mapInArrow(remains, result)
