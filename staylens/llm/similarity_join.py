@@ -42,6 +42,8 @@ from staylens.sources.tables import read_table
 TILE = 1024
 PAIRS_AT_ONCE = 1 << 16
 ROWS_PER_TASK = 20_000
+# Shingles that are compared in one task.
+SHINGLES_PER_TASK = 1 << 22
 
 
 def size_bands(percent: int, largest: int) -> list[int]:
@@ -175,14 +177,6 @@ def sketched_near(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .filter((100 + percent) * apart <= (100 - percent) * size).select("a", "b"))
 
 
-def linked(near: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) of set names whose sets reach ``percent`` similarity."""
-    both = F.size(F.array_intersect("a_shingles", "b_shingles"))
-    size = F.size("a_shingles") + F.size("b_shingles")
-    return (near.join(side(sets, "a", "shingles"), "a").join(side(sets, "b", "shingles"), "b")
-            .filter(100 * both >= percent * (size - both)).select("a", "b"))
-
-
 def pairs_in_runs(run: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Positions of all pairs within runs of equal values, ``PAIRS_AT_ONCE`` or a little more at a time."""
     after = np.searchsorted(run, run, side="right") - np.arange(len(run)) - 1
@@ -262,6 +256,44 @@ def components(links: DataFrame) -> DataFrame:
     return labels
 
 
+def linked(near: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) of set names in the written table ``near`` whose sets reach ``percent`` similarity.
+
+    Pairs that are connected are compared in one task, so that a set moves
+    once, however many partners it has.  Very large groups are dealt into tiles.
+    """
+    if near.isEmpty():
+        return near
+    groups = components(near)
+    sizes = bl.written(groups.join(sets.select(F.col("set").alias("node"), "n_shingles"), "node")
+                       .groupBy("root").agg(F.sum("n_shingles").alias("size")), "near_sizes")
+    tasks = sizes.agg(F.sum("size")).first()[0] // SHINGLES_PER_TASK + 1
+    tile = F.pmod(F.xxhash64("node"), F.ceil(F.col("size") / SHINGLES_PER_TASK))
+    placed = groups.join(sizes, "root").select("node", "root", tile.alias("tile"))
+    pairs = (near.join(placed.toDF("a", "root", "tile_a"), "a").join(placed.select("node", "tile").toDF("b", "tile_b"), "b")
+             .select("a", "b", F.pmod(F.xxhash64("root", "tile_a", "tile_b"), F.lit(tasks)).alias("task")))
+    moved = (pairs.select("task", F.col("a").alias("set"), F.col("b").alias("partner"))
+             .union(pairs.select("task", "b", F.lit(None).cast("binary")))
+             .groupBy("task", "set").agg(F.collect_set("partner").alias("partners")))
+
+    def compare(table: pa.Table) -> pa.Table:
+        names, partners = table.column("set").to_pylist(), table.column("partners").to_pylist()
+        shingles = [part for chunk in table.column("shingles").chunks
+                    for part in np.split(chunk.flatten().to_numpy(), np.cumsum(chunk.value_lengths().to_numpy())[:-1])]
+        at = {name: i for i, name in enumerate(names)}
+        found = []
+        for name, own, others in zip(names, shingles, partners):
+            for other in others:
+                # Both are in order, so this only merges them.
+                both = np.sort(np.concatenate([own, shingles[at[other]]]).view(np.uint64), kind="stable")
+                shared = int((both[1:] == both[:-1]).sum())
+                if 100 * shared >= percent * (len(both) - shared):
+                    found.append((name, other))
+        return pa.table({"a": pa.array([a for a, _ in found], pa.binary()), "b": pa.array([b for _, b in found], pa.binary())})
+
+    return moved.join(sets.select("set", "shingles"), "set").groupBy("task").applyInArrow(compare, "a binary, b binary")
+
+
 def near_groups(table: DataFrame, percent: int) -> DataFrame:
     """(node, root) for the shingle sets of ``table`` that are linked with another set."""
     sets = table.filter("shared is not null")
@@ -271,7 +303,8 @@ def near_groups(table: DataFrame, percent: int) -> DataFrame:
                                        F.max("set").alias("high")).filter("low != high")
     members = bl.written(members.distinct().join(first.select("key", "a.set").toDF("key", "a"), "key"), "near_members")
     pairs = members.filter("a != set").select("a", F.col("set").alias("b")).distinct()
-    links = bl.written(linked(sketched_near(pairs, sets, percent), sets, percent), "near_links")
+    near = bl.written(sketched_near(pairs, sets, percent), "near_pairs")
+    links = bl.written(linked(near, sets, percent), "near_links")
     roots = components(links)
     # Keys that still join different groups: first one partner for each set, then all that are left.
     for every in (False, True):

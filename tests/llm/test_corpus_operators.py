@@ -254,3 +254,15 @@ def test_pipeline_runs_over_all_stages(spark, tiny):
     assert 0 < after.count() < before.count()
     assert after.filter("length(text) > 0").groupBy("text").count().filter("count > 1").isEmpty()
     assert pieces.decode(after).filter("coalesce(text, '') != decoded").isEmpty()
+
+
+def test_pairs_of_a_large_family_are_compared_in_tiles(spark, monkeypatch):
+    monkeypatch.setattr(similarity_join, "SHINGLES_PER_TASK", 500)
+    # Made up: 30 sets of 100 shingles, each two numbers further than the one before.
+    sets = {bytes([i]): range(2 * i, 2 * i + 100) for i in range(30)}
+    table = spark.createDataFrame([(name, 100, list(s)) for name, s in sets.items()], "set binary, n_shingles long, shingles array<long>")
+    pairs = [(a, b) for a in sets for b in sets if a < b]
+    near = spark.createDataFrame(pairs, "a binary, b binary")
+    found = [(bytes(r["a"]), bytes(r["b"])) for r in similarity_join.linked(near, table, 85).collect()]
+    alike = [(a, b) for a, b in pairs if 100 * len({*sets[a]} & {*sets[b]}) >= 85 * len({*sets[a]} | {*sets[b]})]
+    assert sorted(found) == alike and 0 < len(alike) < len(pairs)
