@@ -280,3 +280,13 @@ def test_small_inventory_operators(spark):
     counts = spark.createDataFrame([("a", 2)], "k string, n long")
     assert clean.join_counts(df, counts, "k").count() == 2
     assert clean.complete_on(df, ["k"]).count() == 3
+
+
+def test_whole_rows_are_combined_by_as_many_tasks_as_they_need(spark, monkeypatch):
+    monkeypatch.setattr(clean, "ROWS_PER_TASK", 50)
+    single = spark.range(2000).select("id", F.lit(None).cast("double").alias("x"))
+    # One row is there 3,000 times, another twice.
+    df = single.union(single.filter("id = 7")).union(spark.range(3000).select(F.lit(-1).cast("long"), F.lit(0.5)))
+    kept = clean.drop_duplicates(df)
+    assert kept.rdd.getNumPartitions() > 100 and kept.columns == df.columns
+    assert sorted(r["id"] for r in kept.collect()) == list(range(-1, 2000))
