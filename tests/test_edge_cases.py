@@ -290,3 +290,10 @@ def test_whole_rows_are_combined_by_as_many_tasks_as_they_need(spark, monkeypatc
     kept = clean.drop_duplicates(df)
     assert kept.rdd.getNumPartitions() > 100 and kept.columns == df.columns
     assert sorted(r["id"] for r in kept.collect()) == list(range(-1, 2000))
+    assert sorted(r["id"] for r in clean.duplicate_rows(df).collect()) == [-1] * 2999 + [7]
+
+
+def test_copies_are_counted_by_as_many_tasks_as_the_rows_need(spark, monkeypatch):
+    asked, even = [], clean.in_even_tasks
+    monkeypatch.setattr(clean, "in_even_tasks", lambda *args: asked.append(args) or even(*args))
+    assert clean.duplicate_rows(spark.createDataFrame([(1,), (1,), (2,)], "k int")).count() == 1 and len(asked) == 1
