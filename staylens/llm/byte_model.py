@@ -71,8 +71,8 @@ def tally(keys: np.ndarray, training: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return every, out
 
 
-def near_context(keys: np.ndarray) -> np.ndarray:
-    return mix(keys >> np.uint64(24)) >> np.uint64(32)
+def near_context(keys: np.ndarray, parts: int) -> np.ndarray:
+    return bl.by_hash(mix(keys >> np.uint64(24)), parts)
 
 
 def trie_costs(pairs: np.ndarray):

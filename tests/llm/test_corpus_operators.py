@@ -47,6 +47,16 @@ def test_first_block_of_a_key_does_not_depend_on_arrival(spark):
     assert answers[0] == answers[1] and len(answers[0]) == 3
 
 
+def test_answers_by_range_come_in_the_order_of_the_keys(spark):
+    draw = np.random.default_rng(7)
+    sent = {name: np.unique(draw.integers(0, 1 << 64, 30_000, np.uint64)) for name in "ab"}
+    rows = [(name, k.astype("<u8").tobytes(), np.ones(len(k), "<u4").tobytes()) for name, k in sent.items()]
+    table = spark.createDataFrame(rows, "block string, keys binary, counts binary")
+    answers = blocks.combine(table, lambda keys, counts: keys, blocks.by_range).collect()
+    assert len(answers) == 2 and all(r.parts > 1 for r in answers)
+    assert all((blocks.range_values(r["values"], "<u8") == sent[r.block]).all() for r in answers)
+
+
 def test_similar_documents_match_all_pairs(docs):
     rows = [(r.doc_id, r.text) for r in docs.collect()]
     sets = []
