@@ -22,7 +22,11 @@ from pyspark.sql import types as T
 
 from staylens.functions.expressions import col
 from staylens.operators.ranking import average_rank
-from staylens.session import checkpoint_root
+from staylens.session import written
+
+# Rows whose value pairs one task counts at once, and value pairs that one task ranks.
+BLOCK_ROWS = 100_000
+PAIRS_PER_TASK = 500_000
 
 
 def _value(df: DataFrame, name: str) -> Column:
@@ -112,34 +116,42 @@ def pearson_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 def pair_value_counts(df: DataFrame, cols: Sequence[str], pairs: list[tuple[str, str]]) -> DataFrame:
     """(pair, x, y, c): how many rows hold each value pair where both are present.
 
-    Each task counts its Arrow batches' value pairs with pandas, pair by pair,
-    and a shuffle aggregation adds the tasks' counts; a value pair held by a
-    third of the rows is one row per task before the shuffle.
+    Each task counts blocks of ``BLOCK_ROWS`` rows, pair by pair, and holds no
+    more than that.  A value pair has one count per block it occurs in; they
+    are for the reader to add up, as two columns of many different values give
+    nearly as many value pairs as rows.
     """
     idx = {c: i for i, c in enumerate(cols)}
     pair_idx = [(idx[a], idx[b]) for a, b in pairs]
     names = [f"v{i}" for i in range(len(cols))]
     vals = df.select(*[_value(df, c).alias(f"v{i}") for i, c in enumerate(cols)])
+    block_rows = BLOCK_ROWS
 
-    def count(batches):
+    def blocks(batches):
+        held, n = [], 0
         for pdf in batches:
-            if pdf.empty:
-                continue
-            arr = pdf[names].to_numpy(dtype=float)
-            parts = []
+            held.append(pdf[names].to_numpy(dtype=float))
+            n += len(pdf)
+            if n >= block_rows:
+                yield np.concatenate(held)
+                held, n = [], 0
+        if n:
+            yield np.concatenate(held)
+
+    def count(batches):
+        for block in blocks(batches):
+            # Every column as numbers of its different values, -1 where it has none.
+            codes, values = zip(*(pd.factorize(block[:, i]) for i in range(len(names))))
             for p, (i, j) in enumerate(pair_idx):
-                x, y = arr[:, i], arr[:, j]
-                ok = ~(np.isnan(x) | np.isnan(y))
-                if not ok.any():
+                both = (codes[i] >= 0) & (codes[j] >= 0)
+                if not both.any():
                     continue
-                vc = pd.DataFrame({"x": x[ok], "y": y[ok]}).value_counts(sort=False)
-                parts.append(pd.DataFrame({"pair": np.int32(p), "x": vc.index.get_level_values(0),
-                                           "y": vc.index.get_level_values(1), "c": vc.to_numpy(dtype="int64")}))
-            if parts:
-                yield pd.concat(parts, ignore_index=True)
+                found = pd.Series(codes[i][both] * len(values[j]) + codes[j][both]).value_counts(sort=False)
+                x, y = np.divmod(found.index.to_numpy(), len(values[j]))
+                yield pd.DataFrame({"pair": np.int32(p), "x": values[i][x], "y": values[j][y],
+                                    "c": found.to_numpy(dtype="int64")})
 
-    return (vals.mapInPandas(count, "pair int, x double, y double, c long")
-            .groupBy("pair", "x", "y").agg(F.sum("c").alias("c")))
+    return vals.mapInPandas(count, "pair int, x double, y double, c long")
 
 
 def _name_pairs(df: DataFrame, pairs: list[tuple[str, str]], result: DataFrame) -> DataFrame:
@@ -168,32 +180,29 @@ def target_correlation(df: DataFrame, target: str, cols: Sequence[str]) -> DataF
 def spearman_matrix(df: DataFrame, cols: Sequence[str], partitions: int | None = None) -> DataFrame:
     """Spearman r for every column pair, ranks taken within the pair's complete rows.
 
-    Rows become (pair, x, y) counts: a pair's identical value pairs collapse
-    into one row, so the work follows the distinct value pairs, not the rows.
-    The counts are computed once and checkpointed.
-    Each side's average rank comes from ``average_rank`` over that pair's
-    value counts; r is the weighted Pearson correlation of the two ranks.
+    Rows become (pair, x, y) counts, written once.  x is the column with fewer
+    different values, so its ranks are a small table to join.  The other side,
+    which can have a value per row, isn't joined: its values carry the sum of
+    their rows' x ranks through the ranking.  r is the weighted Pearson
+    correlation of the two ranks.
     """
     pairs = pair_list(cols)
-    # The value-pair counts feed both rank tables and the final join, through
-    # branches Spark cannot share; writing them once to the checkpoint folder
-    # saves rescanning the input for each branch.
-    checkpoint_root(df.sparkSession)
-    joint = pair_value_counts(df, cols, pairs).checkpoint(eager=True)
-    # Both sides' value counts in one table, so one ranking pass serves both.
-    sides = (joint.select("pair", F.lit(0).alias("side"), F.col("x").alias("v"), "c")
-             .unionByName(joint.select("pair", F.lit(1).alias("side"), F.col("y").alias("v"), "c"))
-             .groupBy("pair", "side", "v").agg(F.sum("c").alias("cv")))
-    # Checkpointed as well: both joins below read it, and a filter pushed into
-    # each would otherwise repeat the ranking.
-    ranks = average_rank(sides, ["pair", "side"], "v", "cv", partitions=partitions).checkpoint(eager=True)
-    x_rank = ranks.filter(F.col("side") == 0).select("pair", F.col("v").alias("x"), F.col("avg_rank").alias("rx"))
-    y_rank = ranks.filter(F.col("side") == 1).select("pair", F.col("v").alias("y"), F.col("avg_rank").alias("ry"))
-    ranked = joint.join(x_rank, ["pair", "x"]).join(y_rank, ["pair", "y"])
-    c, rx, ry = F.col("c").cast("double"), F.col("rx"), F.col("ry")
-    moments = ranked.groupBy("pair").agg(
-        F.sum("c").alias("n"), F.sum(c * rx).alias("sx"), F.sum(c * ry).alias("sy"),
-        F.sum(c * rx * rx).alias("sxx"), F.sum(c * ry * ry).alias("syy"), F.sum(c * rx * ry).alias("sxy"))
+    different = df.agg(*[F.approx_count_distinct(_value(df, c)).alias(f"n{i}") for i, c in enumerate(cols)]).first()
+    size = dict(zip(cols, different))
+    joint = written(pair_value_counts(df, cols, [tuple(sorted(pair, key=size.get)) for pair in pairs]), "value_pairs")
+    x_counts = joint.groupBy("pair", "x").agg(F.sum("c").alias("cx"), F.count(F.lit(1)).alias("joined"))
+    x_ranks = written(average_rank(x_counts, ["pair"], "x", "cx", partitions=partitions)
+                      .select("pair", "x", "cx", "joined", F.col("avg_rank").alias("rx")), "value_ranks")
+    # Every task ranks about as many value pairs, however many there are.
+    tasks = partitions or (x_ranks.agg(F.sum("joined")).first()[0] or 0) // PAIRS_PER_TASK + 1
+    sides = joint.join(x_ranks.drop("cx", "joined"), ["pair", "x"]).select("pair", "y", "c", (F.col("c") * F.col("rx")).alias("crx"))
+    y_ranks = average_rank(sides, ["pair"], "y", "c", partitions=tasks)
+    c, rx, ry = F.col("cx").cast("double"), F.col("rx"), F.col("avg_rank")
+    x_moments = x_ranks.groupBy("pair").agg(F.sum(c * rx).alias("sx"), F.sum(c * rx * rx).alias("sxx"))
+    c = F.col("c").cast("double")
+    moments = y_ranks.groupBy("pair").agg(
+        F.sum("c").alias("n"), F.sum(c * ry).alias("sy"), F.sum(c * ry * ry).alias("syy"),
+        F.sum(F.col("crx") * ry).alias("sxy")).join(x_moments, "pair")
     n = F.col("n").cast("double")
     cov = F.col("sxy") - F.col("sx") * F.col("sy") / n
     vx = F.col("sxx") - F.col("sx") * F.col("sx") / n

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from staylens.functions.expressions import ascii_text, band_weight, price_band
 from staylens.operators import clean, evaluate, profile, stats
 from staylens.operators import features as fx
-from staylens.operators.ranking import global_rank
+from staylens.operators.ranking import average_rank, global_rank
 
 
 def test_price_bands(spark):
@@ -80,6 +80,7 @@ def test_correlations_with_nulls_and_constants(spark):
     spearman = {(r[0], r[1]): (r[2], r[3]) for r in stats.spearman_matrix(df, ["a", "b", "k"]).collect()}
     assert math.isclose(spearman[("a", "b")][1], 1.0)
     assert spearman[("a", "k")][1] is None
+    assert [tuple(r) for r in stats.spearman_matrix(df.filter("a > 9"), ["a", "b"]).collect()] == [("a", "b", 0, None)]
 
 
 def test_spearman_matches_pandas(spark):
@@ -98,6 +99,35 @@ def test_spearman_matches_pandas(spark):
     assert got["pairs"] == int((~(np.isnan(x) | np.isnan(y))).sum())
 
 
+def test_value_pairs_are_ranked_by_as_many_tasks_as_they_need(spark, monkeypatch):
+    import numpy as np
+    import pandas as pd
+    asked, rank = [], stats.average_rank
+    monkeypatch.setattr(stats, "average_rank", lambda *args, partitions: asked.append(partitions) or rank(*args, partitions=partitions))
+    monkeypatch.setattr(stats, "BLOCK_ROWS", 50)
+    monkeypatch.setattr(stats, "PAIRS_PER_TASK", 100)
+    rng = np.random.default_rng(5)
+    # A column with a value per row, one with a value that most rows have, and both signs of zero.
+    pdf = pd.DataFrame({"each": rng.permutation(600) / 7, "most": np.where(rng.random(600) < 0.8, 1.0, rng.integers(0, 9, 600)),
+                        "zero": rng.choice([0.0, -0.0, 1.0, -1.0], 600), "none": np.nan})
+    pdf.loc[::11, "each"] = np.nan
+    pdf.loc[::7, "most"] = np.nan
+    rows = [tuple(None if np.isnan(v) else float(v) for v in row) for row in pdf.itertuples(index=False)]
+    found = stats.spearman_matrix(spark.createDataFrame(rows, "each double, most double, zero double, none double"), list(pdf)).collect()
+    want = pdf.corr(method="spearman")
+    assert len(found) == 6 and max(n or 0 for n in asked) > 8
+    for r in found:
+        assert r["pairs"] == int(pdf[[r["x_column"], r["y_column"]]].notna().all(axis=1).sum())
+        expected = want.loc[r["x_column"], r["y_column"]]
+        assert r["r"] is None if np.isnan(expected) else math.isclose(r["r"], expected, abs_tol=1e-9)
+
+
+def test_equal_values_are_ranked_as_one(spark):
+    rows = spark.createDataFrame([("a", 1.0, 2), ("a", 1.0, 1), ("a", 3.0, 1), ("b", 0.0, 5)], "g string, v double, n long")
+    ranks = average_rank(rows, ["g"], "v", "n", partitions=3).collect()
+    assert sorted((r["g"], r["v"], r["n"], r["avg_rank"]) for r in ranks) == [("a", 1.0, 3, 2.0), ("a", 3.0, 1, 4.0), ("b", 0.0, 5, 3.0)]
+
+
 def test_duplicates(spark):
     df = spark.createDataFrame([(1, None)] * 3 + [(2, "x")], "a int, b string")
     assert clean.drop_duplicates(df).count() == 2
