distinct_listing_rows: one pass counts the rows and finds frequent ones

Symptom: a million listings were read three times with 12 shuffle partitions, and four times with 200.
Evidence: one job counted the rows, a second one looked for rows with many copies, and the third did the work. With 200 partitions a row with 7,878 copies counted as frequent, which split the last job into two reads.
Fix: the row count is the sum of the copies, so one job gives both. A row is set apart only if it has more copies than a task is to combine, or five times a task's average, as in Spark's own skewed joins.
Effect: at 1 GB of input CPU 635 -> 541 s, shuffle 3.58 -> 3.59 GB, spill 0.00 -> 0.00 GB, read 3.52 -> 2.34 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 2448 -> 2374 s, shuffle 21.49 -> 21.56 GB, spill 0.00 -> 0.00 GB, read 21.12 -> 14.07 GB, longest task 15 -> 18 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 606 -> 544 s, shuffle 3.58 -> 3.59 GB, spill 0.00 -> 0.00 GB, read 3.50 -> 2.33 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -24,6 +24,8 @@ NON_NUMERIC = "non_numeric"
 STRING = "string"
 # Whole rows that one task combines.
 ROWS_PER_TASK = 500_000
+# A key with so many times a task's average rows is skewed, as in Spark's own joins.
+SKEW_FACTOR = 5
 
 
 def select_by_type(df: DataFrame, kind: str) -> DataFrame:
@@ -144,13 +146,15 @@ def distinct_values(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 def in_even_tasks(df: DataFrame, keys: Sequence[str], combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """``combine(df)`` with as many tasks as the rows need, whatever the session's number of shuffle partitions.
 
-    ``combine`` gets the rows with a column ``__group``, equal for equal ``keys``, and must group by it.  Keys with
-    more rows than a task has on average are combined on their own, so that each task shrinks them before they move.
+    ``combine`` gets the rows with a column ``__group``, equal for equal ``keys``, and must group by it.  A key with more
+    rows than a task is to combine, or with several times a task's average, is combined on its own, so that each task
+    shrinks it before it moves.  One pass counts all rows and finds such keys; without any, one more pass does the work.
     """
     rows = df.withColumn("__group", F.xxhash64(*[col(k) for k in keys]))
-    total = df.count()
-    tasks = max(total // ROWS_PER_TASK + 1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    frequent = [r["__group"] for r in rows.groupBy("__group").count().filter(F.col("count") > total // tasks + 1).collect()]
+    large = F.when(F.col("count") > ROWS_PER_TASK // 10, F.struct("__group", "count"))
+    total, large = rows.groupBy("__group").count().agg(F.sum("count"), F.collect_list(large)).first()
+    tasks = max((total or 0) // ROWS_PER_TASK + 1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    frequent = [r["__group"] for r in large if r["count"] > min(ROWS_PER_TASK, SKEW_FACTOR * total // tasks)]
     if not frequent:
         return combine(rows.repartition(tasks, "__group"))
     hot = F.col("__group").isin(frequent)

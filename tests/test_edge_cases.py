@@ -323,6 +323,22 @@ def test_whole_rows_are_combined_by_as_many_tasks_as_they_need(spark, monkeypatc
     assert sorted(r["id"] for r in clean.duplicate_rows(df).collect()) == [-1] * 2999 + [7]
 
 
+def test_rows_are_read_once_to_count_and_once_to_combine(spark, scratch):
+    # A row with 600 copies among 4,000 is no reason to read the table once more for it.
+    rows = spark.range(4000).selectExpr("if(id < 600, null, id) as id", "if(id < 600, 'same', string(id)) as name")
+    rows.write.parquet(f"{scratch}/rows")
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    df = spark.read.parquet(f"{scratch}/rows").mapInArrow(count, "id long, name string")
+    assert clean.drop_duplicates(df).count() == 3401
+    assert read.value == 2 * 4000
+
+
 def test_copies_are_counted_by_as_many_tasks_as_the_rows_need(spark, monkeypatch):
     asked, even = [], clean.in_even_tasks
     monkeypatch.setattr(clean, "in_even_tasks", lambda *args: asked.append(args) or even(*args))
